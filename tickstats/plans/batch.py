@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats import operators as ops
-from tickstats.session import new_run_dir
+from tickstats.session import configure, new_run_dir
 from tickstats.sinks import points as P
 from tickstats.sources import decoded_messages, read_bar_messages, read_history_lines, read_price_bars
 from tickstats.streaming.state import MomentStore
@@ -22,6 +22,7 @@ from tickstats.streaming.state import MomentStore
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
+    configure(spark)
     return decoded_messages(read_bar_messages(spark, base))
 
 
