@@ -1,5 +1,5 @@
-"""Returns from price bars: bar to bar, per sliding window, and the literal
-fold of the original streaming job.
+"""Returns from price bars: bar to bar, per sliding window, and a literal
+pairwise fold of each window.
 
 Throughout, r(a, b) = (a - b) / b, NULL when a or b is NULL or b is 0.  Bars
 are ordered per symbol (exact text) by ts, then the vendor tag `id` with
@@ -124,14 +124,15 @@ def tumbling_returns(bars: DataFrame, size: str = WINDOW_SIZE, min_ticks: int =
 
 
 def window_fold(bars: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """The original job's reduce, applied literally and in a fixed order.
+    """A literal, order-dependent pairwise fold of each window's bars.
 
     Per symbol and window, bars are sorted; the accumulator x starts as the
     first bar, and each next bar y turns it into high = r(x.high, y.high),
     low = r(x.low, y.low), open = r(x.close, y.close), close =
     r(x.open, y.open), volume = x.volume.  Open and close are swapped and
-    time runs backwards in that formula; it is kept for comparison with the
-    original output, while `window_returns` is the corrected reading.
+    the later bar is the divisor in that formula; it is kept to compare with
+    feeds computed that way, while `window_returns` is the first-to-last
+    return.
     A one-bar window returns its raw prices.
 
     The fold is order-dependent, so each window's bars are gathered into one
@@ -175,8 +176,8 @@ def window_fold(bars: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SL
 
 def rewindow_returns(returns: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Assign each window return to every sliding window holding its last
-    instant (window_end minus one microsecond), as the original job's second
-    windowing did.  With 15 s windows sliding by 10 s that is two rows per
+    instant (window_end minus one microsecond): a second level of windowing
+    over the returns themselves.  With 15 s windows sliding by 10 s that is two rows per
     return.  A pure projection: no shuffle.
     """
     size_us = duration_seconds(size) * 1_000_000
