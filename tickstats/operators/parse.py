@@ -144,10 +144,11 @@ def parse_ticks(messages: DataFrame, missing: float | None = 0.0) -> DataFrame:
 
     Parsing runs map-side; deduplication happens afterwards on the narrow
     tick rows, so the shuffle moves ticks, not payloads.  Redelivered copies
-    of a message are identical, so which copy survives does not matter.
+    of a message are identical and parse to identical rows, so DISTINCT keeps
+    one per message_id as a hash aggregate.
     """
     parsed = classify_messages(messages, missing=missing)
-    return parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(["message_id"])
+    return parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct()
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return (
         parsed.filter(F.col("reason").isNotNull())
         .select("message_id", "value", "reason")
-        .dropDuplicates(["message_id"])
+        .distinct()
     )
 
 
@@ -169,4 +170,4 @@ def arrival_ticks(messages: DataFrame, missing: float | None = 0.0) -> DataFrame
     """Ticks timed by message arrival (publish_time) instead of the payload
     timestamp, which is then not required.  One per message_id."""
     parsed = classify_messages(messages, missing=missing, event_time=F.col("publish_time"))
-    return parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(["message_id"])
+    return parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct()

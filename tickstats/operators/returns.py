@@ -82,8 +82,13 @@ def derive_history(returns: DataFrame) -> DataFrame:
 
 def _windowed(bars: DataFrame, size: str, slide: str) -> DataFrame:
     """Distinct clean bars with the `window` struct of every window holding
-    them (one or more rows per bar for sliding windows)."""
-    distinct = clean_bars(bars).dropDuplicates(["bar_id"])
+    them (one or more rows per bar for sliding windows).
+
+    Rows sharing a bar_id are identical copies, so DISTINCT over the cleaned
+    columns keeps one per bar; unlike dropDuplicates (whose `first` buffers
+    over strings force a sort-based aggregate) it is a hash aggregate with a
+    map-side partial step."""
+    distinct = clean_bars(bars).distinct()
     return distinct.withColumn("window", F.window("ts", size, slide))
 
 
