@@ -32,13 +32,16 @@ MESSAGES = [
     (17, '"JPM"'),
     (18, '{"symbol":123,' + TS + "}"),
     (19, '{"symbol":"","open":1,' + TS + "}"),
+    (20, '{"symbol":"GS","open":true,' + TS + "}"),
+    (21, '{"symbol":"GS","high":{"x":1},' + TS + "}"),
+    (22, '{"symbol":"GS","low":[1],' + TS + "}"),
 ]
 
 EXPECTED_REASONS = {
     1: None, 2: None, 3: None, 4: "bad_number", 5: "bad_number", 6: "malformed_json", 7: "malformed_json",
     8: "malformed_json", 9: "malformed_json", 10: "missing_symbol", 11: "bad_timestamp", 12: "bad_number",
     13: "bad_timestamp", 14: "bad_timestamp", 15: "bad_number", 16: None, 17: "malformed_json",
-    18: "missing_symbol", 19: "missing_symbol",
+    18: "missing_symbol", 19: "missing_symbol", 20: "bad_number", 21: "bad_number", 22: "bad_number",
 }
 
 
@@ -73,9 +76,9 @@ def test_redelivered_messages_count_once(spark):
     rows = MESSAGES + MESSAGES[:5]
     assert ops.parse_ticks(messages_df(spark, rows)).count() == 4
     rejects = ops.rejected_messages(messages_df(spark, rows))
-    assert rejects.count() == 15
+    assert rejects.count() == 18
     counts = {r.reason: r.messages for r in ops.reject_counts(rejects).collect()}
-    assert counts == {"malformed_json": 5, "missing_symbol": 3, "bad_timestamp": 3, "bad_number": 4}
+    assert counts == {"malformed_json": 5, "missing_symbol": 3, "bad_timestamp": 3, "bad_number": 7}
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
@@ -117,6 +120,13 @@ def test_return_points_and_line_protocol(spark):
     assert "time_seriesBRK\\ B,tag=return close=0.0001,volume=150000000000000000000 1583746275000000000" in lines
 
 
+def test_line_protocol_paths_agree(spark):
+    points = P.return_points(returns_df(spark))
+    generic = sorted(r.line for r in P.line_protocol(points).collect())
+    known = sorted(r.line for r in P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS).collect())
+    assert generic == known and len(known) == 3
+
+
 def test_stats_points_field_names(spark):
     stats = spark.createDataFrame(
         [("JPM", T0, 5, 0.026, 0.048, 0.043932, 0.087864, 0.591827, 0.546302)],

@@ -6,8 +6,8 @@ A message is a JSON object such as
      "close":"95.1600","open":"96.5700","timestamp":"2026-03-06 14:31:07"}
 
 Numbers may be quoted or bare; unknown keys are ignored.  Payloads are parsed
-once, each key of interest into Spark's VARIANT type, which keeps the value's
-JSON type, so the rules below are plain column expressions in the JVM:
+once with `from_json`, so the rules below are plain column expressions in the
+JVM:
 
 * not a JSON object (truncated, empty, an array, null, a bare value)
   -> `malformed_json`
@@ -26,16 +26,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.functions.columns import DECIMAL_PATTERN, finite_or_null
+from tickstats.functions.columns import decimal_text_to_double
 from tickstats.schemas import NUMBER_FIELDS, TICK_COLUMNS
 
 REASONS = ("malformed_json", "missing_symbol", "bad_timestamp", "bad_number")
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
 def _utc_timestamp(text: Column) -> Column:
     """Strict `yyyy-MM-dd HH:mm:ss[.ffffff]` text read as UTC; NULL otherwise.
 
@@ -52,9 +49,13 @@ _CORRUPT = "_corrupt_record"
 
 
 def _payload_schema(keys: list[str]) -> str:
-    """The keys read from a payload, each as VARIANT so its JSON type is
-    kept, plus the corrupt-record column that flags unparsable text."""
-    return "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + f", `{_CORRUPT}`: string>"
+    """The keys read from a payload plus the corrupt-record column that flags
+    unparsable text.  `symbol` is read as VARIANT because its JSON type
+    matters (it must be a string); every other key is read as text: a JSON
+    string gives its content, a number its literal, null gives NULL, and
+    true/false, arrays or objects give text that no number pattern accepts."""
+    fields = [f"`{k}`: {'variant' if k == 'symbol' else 'string'}" for k in keys]
+    return "struct<" + ", ".join(fields) + f", `{_CORRUPT}`: string>"
 
 
 def classify_messages(
@@ -69,11 +70,9 @@ def classify_messages(
     `event_time` given (for example the publish time), the payload
     timestamp is neither required nor used.
 
-    Each payload is parsed once by `from_json` into one VARIANT per key of
-    interest (other keys are skipped by the streaming JSON parser).  A key's
-    JSON type comes from `schema_of_variant` (NULL when absent or null) and
-    its text from a string-typed `try_variant_get`; the work is staged in
-    projections so each lookup runs once per row.
+    Each payload is parsed once by `from_json` (a streaming parser that skips
+    keys of no interest, however long).  The work is staged in projections so
+    each extracted value is computed once per row.
     """
     passthrough = [F.col(c) for c in messages.columns]
     keys = ["symbol", *NUMBER_FIELDS, "id"] + ([] if event_time is not None else ["timestamp"])
@@ -88,32 +87,26 @@ def classify_messages(
     looked_up = parsed.select(
         *passthrough,
         F.coalesce(is_object, F.lit(False)).alias("_is_object"),
-        *[F.schema_of_variant(F.col("_p")[k]).alias(f"_k_{k}") for k in keys],
-        *[F.try_variant_get(F.col("_p")[k], "$", "string").alias(f"_t_{k}") for k in keys],
+        F.schema_of_variant(F.col("_p.symbol")).alias("_symbol_kind"),
+        F.try_variant_get(F.col("_p.symbol"), "$", "string").alias("_symbol"),
+        *[F.col(f"_p.{k}").alias(f"_t_{k}") for k in keys if k != "symbol"],
     )
 
-    def kind(k: str) -> Column:
-        return F.col(f"_k_{k}")
-
-    def text(k: str) -> Column:
-        return F.col(f"_t_{k}")
-
     def number(k: str) -> tuple[Column, Column]:
-        is_missing = kind(k).isNull() | (kind(k) == "VOID") | ((kind(k) == "STRING") & (text(k) == ""))
-        is_number = kind(k).isin(*_NUMERIC_TYPES) | kind(k).startswith("DECIMAL")
-        is_numeric_text = (kind(k) == "STRING") & text(k).rlike(DECIMAL_PATTERN)
-        parsed_value = finite_or_null(F.when(is_number | is_numeric_text, text(k).try_cast("double")))
+        text = F.col(f"_t_{k}")
+        is_missing = text.isNull() | (text == "")
+        parsed_value = decimal_text_to_double(text)
         value = F.when(is_missing, F.lit(missing).cast("double")).otherwise(parsed_value)
         return value, is_missing | parsed_value.isNotNull()
 
-    ts = _utc_timestamp(text("timestamp")) if event_time is None else event_time
+    ts = _utc_timestamp(F.col("_t_timestamp")) if event_time is None else event_time
     valued = looked_up.select(
         *passthrough,
         "_is_object",
-        ((kind("symbol") == "STRING") & (F.length(text("symbol")) > 0)).alias("_has_symbol"),
-        text("symbol").alias("_symbol"),
+        ((F.col("_symbol_kind") == "STRING") & (F.length("_symbol") > 0)).alias("_has_symbol"),
+        "_symbol",
         ts.alias("_ts"),
-        text("id").alias("_id"),
+        F.col("_t_id").alias("_id"),
         *[c for k in NUMBER_FIELDS for c in (number(k)[0].alias(f"_val_{k}"), number(k)[1].alias(f"_ok_{k}"))],
     )
 

@@ -183,7 +183,7 @@ def export_points(spark: SparkSession, base: str, out: str | None = None, send=N
     partition.  Returns the written lines.
     """
     points = return_points(spark, base).unionByName(stats_points(spark, base))
-    lines = P.line_protocol(points)
+    lines = P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS)
     target = out or f"{new_run_dir(spark, 'export_points')}/lines"
     P.write_lines(lines, target)
     written = spark.read.text(target).select(F.col("value").alias("line"))

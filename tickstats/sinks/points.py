@@ -137,25 +137,131 @@ def plain_decimal(value: Column) -> Column:
     return F.concat(F.when(negative & (trimmed != "0"), F.lit("-")).otherwise(F.lit("")), trimmed)
 
 
-def line_protocol(points: DataFrame) -> DataFrame:
-    """One `line` per point."""
-    tags = F.array_join(
+def _pairs_generic(column: str, sep: str, lead: str, value) -> Column:
+    return F.array_join(
         F.transform(
-            F.array_sort(F.map_entries("tags")),
-            lambda e: F.concat(F.lit(","), _escape(e["key"], ", ="), F.lit("="), _escape(e["value"], ", =")),
+            F.array_sort(F.map_entries(column)),
+            lambda e: F.concat(F.lit(lead), _escape(e["key"], ", ="), F.lit("="), value(e["value"])),
         ),
-        "",
+        sep,
     )
-    fields = F.array_join(
-        F.transform(
-            F.array_sort(F.map_entries("fields")),
-            lambda e: F.concat(_escape(e["key"], ", ="), F.lit("="), plain_decimal(e["value"])),
-        ),
-        ",",
+
+
+def _escape_text(text: str, chars: str) -> str:
+    for ch in chars:
+        text = text.replace(ch, "\\" + ch)
+    return text
+
+
+def _with_plain_decimals(df: DataFrame, sources: dict[str, Column]) -> DataFrame:
+    """Add one plain-decimal text column per source double (NULL for NULL),
+    computed in stages: each stage names its intermediate values, so no
+    expression is repeated and the whole chain stays in generated code.
+    Same text as `plain_decimal`."""
+    names = list(sources)
+    keep = [F.col(c) for c in df.columns]
+    t = df.select(*keep, *[sources[o].cast("string").alias(f"{o}_t") for o in names])
+    u = t.select(
+        *keep,
+        *[F.col(f"{o}_t").startswith("-").alias(f"{o}_neg") for o in names],
+        *[F.regexp_replace(F.col(f"{o}_t"), "^-", "").alias(f"{o}_u") for o in names],
+    )
+    m = u.select(
+        *keep,
+        *[F.col(f"{o}_neg") for o in names],
+        *[F.split_part(F.col(f"{o}_u"), F.lit("E"), F.lit(1)).alias(f"{o}_m") for o in names],
+        *[
+            F.coalesce(F.nullif(F.split_part(F.col(f"{o}_u"), F.lit("E"), F.lit(2)), F.lit("")), F.lit("0"))
+            .cast("int")
+            .alias(f"{o}_e")
+            for o in names
+        ],
+    )
+    d = m.select(
+        *keep,
+        *[F.col(f"{o}_neg") for o in names],
+        *[
+            F.concat(
+                F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(1)),
+                F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(2)),
+            ).alias(f"{o}_d")
+            for o in names
+        ],
+        *[
+            (F.length(F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(1))) + F.col(f"{o}_e")).alias(f"{o}_p")
+            for o in names
+        ],
     )
+
+    def body(o: str) -> Column:
+        digits, point = F.col(f"{o}_d"), F.col(f"{o}_p")
+        n = F.length(digits)
+        return (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+            .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+        )
+
+    b = d.select(*keep, *[F.col(f"{o}_neg") for o in names], *[body(o).alias(f"{o}_b") for o in names])
+
+    def trimmed(o: str) -> Column:
+        text = F.col(f"{o}_b")
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+        return F.regexp_replace(text, "^0+(?=\\d)", "")
+
+    r = b.select(*keep, *[F.col(f"{o}_neg") for o in names], *[trimmed(o).alias(f"{o}_r") for o in names])
+    return r.select(
+        *keep,
+        *[
+            F.concat(
+                F.when(F.col(f"{o}_neg") & (F.col(f"{o}_r") != "0"), F.lit("-")).otherwise(F.lit("")),
+                F.col(f"{o}_r"),
+            ).alias(o)
+            for o in names
+        ],
+    )
+
+
+def line_protocol(
+    points: DataFrame,
+    field_keys: Sequence[str] | None = None,
+    tag_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """One `line` per point.
+
+    With the possible field and tag keys given, lines are built from plain
+    column expressions in staged projections (all in generated code);
+    otherwise from the map entries with a lambda, whatever the keys.
+    """
+    if tag_keys is None:
+        tags = _pairs_generic("tags", "", ",", lambda v: _escape(v, ", ="))
+    else:
+        tag_parts = []
+        for key in sorted(tag_keys):
+            v = F.try_element_at(F.col("tags"), F.lit(key))
+            tag_parts.append(F.when(v.isNotNull(), F.concat(F.lit("," + _escape_text(key, ", =") + "="), _escape(v, ", ="))))
+        tags = F.concat_ws("", *tag_parts)
     nanos = (F.unix_micros("time") * F.lit(1000)).cast("string")
-    line = F.concat(_escape(F.col("measurement"), ", "), tags, F.lit(" "), fields, F.lit(" "), nanos)
-    return points.select(line.alias("line"))
+    head = F.concat(_escape(F.col("measurement"), ", "), tags)
+    if field_keys is None:
+        fields = _pairs_generic("fields", ",", "", plain_decimal)
+        return points.select(F.concat(head, F.lit(" "), fields, F.lit(" "), nanos).alias("line"))
+
+    keys = sorted(field_keys)
+    staged = _with_plain_decimals(
+        points.select(head.alias("_head"), nanos.alias("_nanos"), "fields"),
+        {f"_f{i}": F.try_element_at(F.col("fields"), F.lit(k)) for i, k in enumerate(keys)},
+    )
+    pairs = [
+        F.when(F.col(f"_f{i}").isNotNull(), F.concat(F.lit(_escape_text(k, ", =") + "="), F.col(f"_f{i}")))
+        for i, k in enumerate(keys)
+    ]
+    line = F.concat(F.col("_head"), F.lit(" "), F.concat_ws(",", *pairs), F.lit(" "), F.col("_nanos"))
+    return staged.select(line.alias("line"))
+
+
+POINT_FIELD_KEYS = tuple(sorted({k for k, _ in RETURN_FIELDS + STATS_FIELDS + TICK_FIELDS}))
+POINT_TAG_KEYS = ("tag",)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

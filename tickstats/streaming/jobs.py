@@ -186,7 +186,7 @@ def _export(points: DataFrame, folder: str, batch_id: int, send: Sender | None)
     points = points.persist()
     try:
         _write_batch(points, f"{folder}/points", batch_id)
-        lines = P.line_protocol(points)
+        lines = P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS)
         _write_batch(lines, f"{folder}/lines", batch_id, fmt="text")
         if send is not None:
             P.send_lines(lines, send)
