@@ -152,3 +152,21 @@ def test_replayed_batch_rewrites_the_same_state(spark, scratch):
     state = {r.symbol: r for r in first}
     assert (state["A"].n, state["B"].n, state["C"].n) == (2, 1, 1)
     assert state["B"].close_n == 0 and state["B"].close_mean is None and state["B"].close_m2 == 0.0
+
+
+def test_late_ticks_are_reported_per_window(spark, scratch):
+    # Made-up feed: steady ticks, then one whose payload time is an hour
+    # behind everything published before it.
+    def msg(mid, t, publish):
+        payload = {"symbol": "AAA", "timestamp": t.strftime("%Y-%m-%d %H:%M:%S"), "open": "1", "close": "1"}
+        return (mid, publish, json.dumps(payload).encode())
+
+    early = [msg(i, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i)) for i in range(1, 90, 10)]
+    late = [msg(100, T0 + dt.timedelta(minutes=5, seconds=2), T0 + dt.timedelta(minutes=95))]
+    land(spark, f"{scratch}/landing", early)
+    land(spark, f"{scratch}/landing", late)
+    q = J.start_late_ticks(stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", DRAIN)
+    J.run_until_drained(q)
+    rows = J.read_batches(spark, f"{scratch}/out/late").collect()
+    assert sorted((r.message_id, (r.window_end - r.window_start).seconds) for r in rows) == [(100, 15), (100, 15)]
+    assert {r.watermark for r in rows} == {T0 + dt.timedelta(minutes=81) - dt.timedelta(minutes=30)}

@@ -148,6 +148,14 @@ def return_points(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- history + live
 
 
+def live_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Window returns of the stored bars, materialised once in the shared
+    checkpoint folder.  The running statistics read them twice (running
+    moments within segments, and segment totals), so cutting the lineage
+    here saves a second scan and shuffle of the bars."""
+    return ops.window_returns(bars(spark, base)).checkpoint()
+
+
 def union_history(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned history followed by live window returns, duplicates kept."""
     return ops.union_history(clean_history(spark, base), ops.window_returns(bars(spark, base)))
@@ -161,7 +169,7 @@ def return_stats_global(spark: SparkSession, base: str) -> DataFrame:
 def running_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol, statistics after each live window over history plus
     every live return so far."""
-    return ops.running_stats(clean_history(spark, base), ops.window_returns(bars(spark, base)))
+    return ops.running_stats(clean_history(spark, base), live_returns(spark, base))
 
 
 def latest_stats(spark: SparkSession, base: str) -> DataFrame:

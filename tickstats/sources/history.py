@@ -24,8 +24,7 @@ def read_history_files(spark: SparkSession, returns_root: str) -> DataFrame:
     """
     root = returns_root.rstrip("/")
     files = (
-        spark.read.option("wholetext", True)
-        .text(f"{root}/*/*.csv")
+        spark.read.text(f"{root}/*/*.csv", wholetext=True)
         .select(
             F.url_decode(F.col("_metadata.file_path")).alias("uri"),
             F.regexp_replace("value", r"\r?\n$", "").alias("text"),
