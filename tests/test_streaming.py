@@ -138,7 +138,7 @@ def test_running_stats_restart_equals_one_run(spark, scratch):
 
     # History was reduced once, into the seed version, and versions were written per batch.
     store = MomentStore(spark, f"{two}/out/store")
-    assert -1 in store.committed_versions() and len(store.committed_versions()) > 2
+    assert store.has_version(-1) and store.latest_below(10**9) > 0
 
 
 def test_replayed_batch_rewrites_the_same_state(spark, scratch):
@@ -170,3 +170,18 @@ def test_late_ticks_are_reported_per_window(spark, scratch):
     rows = J.read_batches(spark, f"{scratch}/out/late").collect()
     assert sorted((r.message_id, (r.window_end - r.window_start).seconds) for r in rows) == [(100, 15), (100, 15)]
     assert {r.watermark for r in rows} == {T0 + dt.timedelta(minutes=81) - dt.timedelta(minutes=30)}
+
+
+def test_pipeline_starts_every_output(spark, scratch):
+    rows, copies = feed_rows()
+    land_in_chunks(spark, f"{scratch}/landing", rows, copies, chunks=2)
+    history = spark.createDataFrame([("AAA", 0.001, -0.002)], "symbol string, open_return double, close_return double")
+    queries = J.start_pipeline(stream(spark, f"{scratch}/landing"), history, f"{scratch}/live", DRAIN, watermark="30 seconds")
+    J.run_until_drained(*queries)
+    assert spark.read.parquet(f"{scratch}/live/quarantine").count() == 2
+    returns = J.read_batches(spark, f"{scratch}/live/returns/points")
+    stats = J.read_batches(spark, f"{scratch}/live/stats/points")
+    assert returns.count() == stats.count() > 0
+    lines = spark.read.text(f"{scratch}/live/stats/lines")
+    assert lines.count() == stats.count()
+    assert lines.filter(F.col("value").startswith("AAA_HISTORICAL,tag=return ")).count() > 0

@@ -190,7 +190,9 @@ def export_points(spark: SparkSession, base: str, out: str | None = None, send=N
     `send` given they are also handed over in batches of at most 1,000 per
     partition.  Returns the written lines.
     """
-    points = return_points(spark, base).unionByName(stats_points(spark, base))
+    live = live_returns(spark, base)
+    stats = ops.running_stats(clean_history(spark, base), live)
+    points = P.return_points(live).unionByName(P.stats_points(stats))
     lines = P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS)
     target = out or f"{new_run_dir(spark, 'export_points')}/lines"
     P.write_lines(lines, target)

@@ -363,6 +363,37 @@ def start_late_ticks(
     return _start(messages.sparkSession, ticks.writeStream.foreachBatch(process), trigger, checkpoint)
 
 
+def start_pipeline(
+    messages: DataFrame,
+    history: DataFrame,
+    folder: str,
+    trigger: dict = LIVE_TRIGGER,
+    send: Sender | None = None,
+    watermark: str = WATERMARK,
+) -> list[StreamingQuery]:
+    """The whole live job over one feed: rejected messages to a quarantine,
+    closed-window returns to return points, and running statistics to
+    statistics points, each exported as line protocol (and sent, with
+    `send`).  Every output keeps its own checkpoint below `folder`, so each
+    resumes on its own after a stop.  Returns the started queries."""
+    return [
+        quarantine_rejects(messages, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine", trigger),
+        start_return_points(
+            messages, f"{folder}/returns", f"{folder}/_checkpoints/returns", trigger, send, watermark
+        ),
+        start_running_stats(
+            messages, history, f"{folder}/stats", f"{folder}/_checkpoints/stats", trigger, send, watermark
+        ),
+    ]
+
+
+def preview(stream: DataFrame, rows: int = 10, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Print the first `rows` rows of every micro-batch to the console, for
+    looking at a feed while developing; not for production output."""
+    console = stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+    return console.trigger(**trigger).start()
+
+
 def run_until_drained(*queries: StreamingQuery) -> None:
     """Wait for queries started with `availableNow` to finish; re-raise a
     failure."""

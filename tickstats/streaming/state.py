@@ -31,7 +31,7 @@ class MomentStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._committed: set[int] | None = None
+        self._newest = self._newest_committed()
 
     def _state_path(self, version: int) -> str:
         return f"{self.folder}/state/version={version}"
@@ -39,26 +39,41 @@ class MomentStore:
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/commits/version={version}"
 
-    def committed_versions(self) -> set[int]:
-        """Versions whose write finished; listed once, then tracked here."""
-        if self._committed is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.folder}/commits").select("version").distinct().collect()
-                self._committed = {int(r.version) for r in rows}
-            except AnalysisException:
-                self._committed = set()
-        return self._committed
+    def _newest_committed(self, below: int | None = None) -> int | None:
+        """The newest committed version (below `below`), found by a one-row
+        aggregate over the commit markers; nothing is listed to the driver."""
+        try:
+            commits = self.spark.read.parquet(f"{self.folder}/commits")
+        except AnalysisException:
+            return None
+        if below is not None:
+            commits = commits.filter(F.col("version") < below)
+        newest = commits.agg(F.max("version").alias("v")).first()
+        return None if newest is None or newest.v is None else int(newest.v)
+
+    def has_version(self, version: int) -> bool:
+        if self._newest is not None and version == self._newest:
+            return True
+        try:
+            commits = self.spark.read.parquet(f"{self.folder}/commits")
+        except AnalysisException:
+            return False
+        return commits.filter(F.col("version") == version).limit(1).count() > 0
 
     def latest_below(self, version: int) -> int | None:
-        older = [v for v in self.committed_versions() if v < version]
-        return max(older) if older else None
+        """The newest committed version below `version`.  While this store is
+        the only writer, the version it wrote last is known; a replayed batch
+        (at or below that) looks it up."""
+        if self._newest is not None and self._newest < version:
+            return self._newest
+        return self._newest_committed(below=version)
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._state_path(version)).select(*STATE_COLUMNS)
 
     def read_latest(self) -> DataFrame | None:
-        versions = self.committed_versions()
-        return self.read(max(versions)) if versions else None
+        newest = self._newest_committed()
+        return self.read(newest) if newest is not None else None
 
     def empty(self) -> DataFrame:
         schema = (
@@ -74,11 +89,12 @@ class MomentStore:
         self.spark.range(1).select(F.lit(version).alias("committed")).write.mode("overwrite").parquet(
             self._commit_path(version)
         )
-        self.committed_versions().add(version)
+        if self._newest is None or version > self._newest:
+            self._newest = version
 
     def seed(self, history: DataFrame) -> None:
         """Write the history seed once; a restart finds it and skips the scan."""
-        if SEED_VERSION not in self.committed_versions():
+        if not self.has_version(SEED_VERSION):
             self.write(SEED_VERSION, moment_state(history))
 
     def state_before(self, version: int) -> DataFrame:
