@@ -16,6 +16,7 @@ from tickstats.operators.parse import (
     reject_counts,
     rejected_messages,
 )
+from tickstats.operators.quality import feed_quality
 from tickstats.operators.returns import (
     clean_bars,
     derive_history,
@@ -47,6 +48,7 @@ __all__ = [
     "clean_history",
     "daily_return_stats",
     "derive_history",
+    "feed_quality",
     "history_rejects",
     "history_scan",
     "history_seed",

@@ -105,6 +105,11 @@ def bars(spark: SparkSession, base: str) -> DataFrame:
     return read_price_bars(spark, base)
 
 
+def feed_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol and UTC day, what the bar feed delivered and its defects."""
+    return ops.feed_quality(bars(spark, base))
+
+
 def tick_returns(spark: SparkSession, base: str) -> DataFrame:
     """Bar-to-bar returns per symbol."""
     return ops.tick_returns(bars(spark, base))
