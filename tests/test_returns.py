@@ -139,3 +139,17 @@ def test_non_finite_prices_count_as_null(spark):
     assert got[3].open_return is None  # previous open is NULL
     assert got[3].volume is None
     assert got[3].close_return == pytest.approx(12.0 / 11.0 - 1)
+
+
+def test_bar_gaps_across_empty_hours(spark):
+    rows = [
+        (1, "X", 0, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+        (2, "X", 10, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+        (3, "X", 3 * 3600 + 5, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+        (3, "X", 3 * 3600 + 5, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+        (4, "X", 3 * 3600 + 400, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+        (5, "Y", 20, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+    ]
+    gaps = ops.bar_gaps(bars_df(spark, rows), min_gap_seconds=300).collect()
+    got = sorted((r.symbol, r.bar_id, seconds(r.gap_start), seconds(r.gap_end), r.gap_seconds) for r in gaps)
+    assert got == [("X", 3, 10, 10805, 10795.0), ("X", 4, 10805, 11200, 395.0)]

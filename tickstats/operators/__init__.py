@@ -16,7 +16,7 @@ from tickstats.operators.parse import (
     reject_counts,
     rejected_messages,
 )
-from tickstats.operators.quality import feed_quality
+from tickstats.operators.quality import bar_gaps, feed_quality
 from tickstats.operators.returns import (
     clean_bars,
     derive_history,
@@ -43,6 +43,7 @@ from tickstats.operators.stats import (
 __all__ = [
     "REASONS",
     "arrival_ticks",
+    "bar_gaps",
     "classify_messages",
     "clean_bars",
     "clean_history",

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.functions.columns import is_finite, utc_date
+from tickstats.functions.columns import bar_order_key, is_finite, utc_date
+from tickstats.operators.returns import clean_bars
+from tickstats.operators.sequence import with_previous
 from tickstats.schemas import NUMBER_FIELDS, PRICE_FIELDS
 
 LATE_AFTER_SECONDS = 3600
+GAP_SECONDS = 300
 
 
 def feed_quality(bars: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -52,3 +55,31 @@ def feed_quality(bars: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
         F.sum("zero_volume").cast("long").alias("zero_volume_bars"),
         F.sum("late").cast("long").alias("late_bars"),
     )
+
+
+def bar_gaps(bars: DataFrame, min_gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Quiet stretches: per symbol, each pair of consecutive distinct bars
+    (in bar order) more than `min_gap_seconds` apart, as symbol, bar_id (the
+    bar ending the gap), gap_start, gap_end and gap_seconds.
+
+    Uses the same (symbol, hour)-partitioned previous-bar lookup as the
+    bar-to-bar returns, so a heavy symbol is spread over many tasks; a gap
+    spanning empty hours is found through the carried last bar.
+    """
+    paired = with_previous(
+        clean_bars(bars),
+        key="symbol",
+        time_col="ts",
+        order_key=bar_order_key(),
+        carry=("ts",),
+        dedupe_on="bar_id",
+        bucket_seconds=bucket_seconds,
+    )
+    gap_us = F.unix_micros("ts") - F.unix_micros("prev.ts")
+    return paired.filter(F.col("prev").isNotNull() & (gap_us > F.lit(min_gap_seconds * 1_000_000))).select(
+        "symbol",
+        "bar_id",
+        F.col("prev.ts").alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        (gap_us / F.lit(1_000_000.0)).alias("gap_seconds"),
+    )

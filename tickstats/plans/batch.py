@@ -110,6 +110,11 @@ def feed_quality(spark: SparkSession, base: str) -> DataFrame:
     return ops.feed_quality(bars(spark, base))
 
 
+def bar_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, quiet stretches of more than five minutes between bars."""
+    return ops.bar_gaps(bars(spark, base))
+
+
 def tick_returns(spark: SparkSession, base: str) -> DataFrame:
     """Bar-to-bar returns per symbol."""
     return ops.tick_returns(bars(spark, base))
