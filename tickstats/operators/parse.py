@@ -161,6 +161,9 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def arrival_ticks(messages: DataFrame, missing: float | None = 0.0) -> DataFrame:
     """Ticks timed by message arrival (publish_time) instead of the payload
-    timestamp, which is then not required.  One per message_id."""
+    timestamp, which is then not required.  One per message_id.  Arrival
+    order is publish time then message id, so the payload's vendor tag is
+    left out (NULL) rather than taking part in the order."""
     parsed = classify_messages(messages, missing=missing, event_time=F.col("publish_time"))
-    return parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS).distinct()
+    ticks = parsed.filter(F.col("reason").isNull()).withColumn("id", F.lit(None).cast("string"))
+    return ticks.select(*TICK_COLUMNS).distinct()

@@ -58,7 +58,7 @@ classified AS (
 ticks AS (
     SELECT message_id, symbol, ts, open, high, low, close, volume, id FROM classified WHERE reason IS NULL
 ),
-bars AS (SELECT message_id AS bar_id, symbol, ts, id, open, high, low, close, volume FROM ticks),
+bars AS (SELECT message_id AS bar_id, symbol, ts, CAST(NULL AS VARCHAR) AS id, open, high, low, close, volume FROM ticks),
 expanded AS (
     SELECT b.*, (epoch_us(ts) // 10000000 - k.k) * 10000000 AS ws
     FROM bars b CROSS JOIN range(2) k(k)
