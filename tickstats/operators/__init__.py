@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame operators: parsing, returns, history, statistics."""
 
 from tickstats.operators.history import (
+    classify_history_lines,
     clean_history,
     history_rejects,
     history_scan,
@@ -16,7 +17,7 @@ from tickstats.operators.parse import (
     reject_counts,
     rejected_messages,
 )
-from tickstats.operators.quality import bar_gaps, feed_quality
+from tickstats.operators.quality import bar_gaps, feed_quality, history_coverage
 from tickstats.operators.returns import (
     clean_bars,
     derive_history,
@@ -44,12 +45,14 @@ __all__ = [
     "REASONS",
     "arrival_ticks",
     "bar_gaps",
+    "classify_history_lines",
     "classify_messages",
     "clean_bars",
     "clean_history",
     "daily_return_stats",
     "derive_history",
     "feed_quality",
+    "history_coverage",
     "history_rejects",
     "history_scan",
     "history_seed",

@@ -29,7 +29,9 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ",", -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
 
 
-def _symbol(file_path: Column) -> Column:
+def history_symbol(file_path: Column) -> Column:
+    """The symbol of a history file: the directory between `returns/` and
+    the file name."""
     return F.regexp_extract(file_path, r"returns/(.+)/[^/]*$", 1)
 
 
@@ -46,7 +48,7 @@ def split_history(lines: DataFrame) -> DataFrame:
     )
     body = lines.filter((F.col("line_no") > 1) & ~F.col("line").rlike(_BLANK))
     return body.join(headers, "file_path", "inner").select(
-        _symbol(F.col("file_path")).alias("symbol"),
+        history_symbol(F.col("file_path")).alias("symbol"),
         "file_path",
         "line_no",
         "line",
@@ -94,20 +96,24 @@ def clean_history(scanned: DataFrame) -> DataFrame:
     return valued.filter(F.col("open_return").isNotNull() & F.col("close_return").isNotNull())
 
 
-def history_rejects(lines: DataFrame) -> DataFrame:
-    """Quarantine report: every non-blank data line that cleaning drops, with
-    the reason `field_count` (width differs from the header's) or
-    `bad_number` (a cell neither empty nor a finite decimal number)."""
+def classify_history_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank data line with `reason`: NULL when cleaning keeps it,
+    `field_count` when its width differs from the header's, else
+    `bad_number` when a cell is neither empty nor a finite decimal number."""
     split = split_history(lines)
     open_v = _cell_value(_cell(F.col("fields"), 0))
     close_v = _cell_value(_cell(F.col("fields"), 1))
     reason = F.when(F.size("fields") != F.col("width"), F.lit("field_count")).when(
         open_v.isNull() | close_v.isNull(), F.lit("bad_number")
     )
-    return (
-        split.select("symbol", "file_path", "line_no", "line", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return split.select("symbol", "file_path", "line_no", "line", reason.alias("reason"))
+
+
+def history_rejects(lines: DataFrame) -> DataFrame:
+    """Quarantine report: every non-blank data line that cleaning drops, with
+    the reason `field_count` (width differs from the header's) or
+    `bad_number` (a cell neither empty nor a finite decimal number)."""
+    return classify_history_lines(lines).filter(F.col("reason").isNotNull())
 
 
 def newest_first(lines: DataFrame, k: int = 100) -> DataFrame:

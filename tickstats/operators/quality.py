@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import bar_order_key, is_finite, utc_date
+from tickstats.operators.history import classify_history_lines, history_symbol
 from tickstats.operators.returns import clean_bars
 from tickstats.operators.sequence import with_previous
 from tickstats.schemas import NUMBER_FIELDS, PRICE_FIELDS
@@ -83,3 +84,28 @@ def bar_gaps(bars: DataFrame, min_gap_seconds: int = GAP_SECONDS, bucket_seconds
         F.col("ts").alias("gap_end"),
         (gap_us / F.lit(1_000_000.0)).alias("gap_seconds"),
     )
+
+
+def history_coverage(lines: DataFrame, live: DataFrame) -> DataFrame:
+    """Per symbol: history files read, data lines kept, lines rejected for
+    their field count or for a bad number, and live window returns — how
+    much the running statistics lean on history.  One row per symbol with
+    history files or live returns; missing counts are 0.
+
+    Each input is reduced to one row per symbol first (partial
+    aggregation), so the joins are between per-symbol tables.
+    """
+    files = (
+        lines.filter(F.col("line_no") == 1)
+        .groupBy(history_symbol(F.col("file_path")).alias("symbol"))
+        .agg(F.count(F.lit(1)).alias("history_files"))
+    )
+    reasons = classify_history_lines(lines).groupBy("symbol").agg(
+        F.count_if(F.col("reason").isNull()).alias("history_rows"),
+        F.count_if(F.col("reason") == "field_count").alias("field_count_rejects"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number_rejects"),
+    )
+    windows = live.groupBy("symbol").agg(F.count(F.lit(1)).alias("live_windows"))
+    joined = files.join(reasons, "symbol", "full_outer").join(windows, "symbol", "full_outer")
+    counts = ["history_files", "history_rows", "field_count_rejects", "bad_number_rejects", "live_windows"]
+    return joined.select("symbol", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

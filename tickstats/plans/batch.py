@@ -166,6 +166,12 @@ def live_returns(spark: SparkSession, base: str) -> DataFrame:
     return ops.window_returns(bars(spark, base)).checkpoint()
 
 
+def history_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, history files, kept lines, rejects by reason and live
+    window returns."""
+    return ops.history_coverage(history_lines(spark, base), ops.window_returns(bars(spark, base)))
+
+
 def union_history(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned history followed by live window returns, duplicates kept."""
     return ops.union_history(clean_history(spark, base), ops.window_returns(bars(spark, base)))
