@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 from tickstats import operators as ops
 from tickstats.session import configure, new_run_dir
 from tickstats.sinks import points as P
-from tickstats.sources import decoded_messages, read_bar_messages, read_history_lines, read_price_bars
+from tickstats.sources import (
+    decoded_messages,
+    read_bar_messages,
+    read_history_lines,
+    read_price_bars,
+    spread_small_scan,
+)
 from tickstats.streaming.state import MomentStore
 
 # ---------------------------------------------------------------- messages
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
+    """Stored messages with decoded payloads; parsing them is CPU-heavy, so a
+    scan with fewer partitions than task slots is spread first."""
     configure(spark)
-    return decoded_messages(read_bar_messages(spark, base))
+    return decoded_messages(spread_small_scan(read_bar_messages(spark, base)))
 
 
 def parse_ticks(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tickstats.sources.tables import (
     read_history_lines,
     read_price_bars,
     read_table,
+    spread_small_scan,
     table_path,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "read_message_stream",
     "read_price_bars",
     "read_table",
+    "spread_small_scan",
     "table_path",
 ]

@@ -24,5 +24,20 @@ def read_bar_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "bar_messages"))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    task slots.
+
+    Parquet splits no finer than a row group, so a small file of heavy rows
+    (JSON payloads to parse) can leave most cores idle; a large input already
+    yields many more partitions than slots and is returned unchanged, with no
+    shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_history_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(HISTORY_LINE_SCHEMA).parquet(table_path(base, "history_lines"))
