@@ -140,7 +140,10 @@ def test_stats_points_field_names(spark):
     }
 
 
-VALUES = [0.0001, 3000.0, -1.25, 1e-20, 1.5e20, 123456.789, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 0.5]
+VALUES = [
+    0.0001, 3000.0, -1.25, 1e-20, 1.5e20, 123456.789, -0.0, 0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 0.5,
+    12345678.9, 1e7, 9999999.0, 0.001, 0.00099, -2.5e-7, -123456789012.5, 1e22, 1.2345e-5, 100.0,
+]
 
 
 def test_plain_decimal_reads_back_exactly(spark):

@@ -110,31 +110,44 @@ def _escape(text: Column, chars: str) -> Column:
     return text
 
 
+def _decimal_parts(text: Column) -> dict[str, Column]:
+    """Pieces of a double's string form needed to write it without exponent.
+
+    Spark prints a double like Java: plain ("123.456", "3000.0") or, below
+    1e-3 and from 1e7 up, in scientific form with one digit before the point
+    ("1.2E-4", "1.5E20").  Returns the sign and the unsigned text."""
+    negative = text.startswith("-")
+    unsigned = F.when(negative, F.substr(text, F.lit(2))).otherwise(text)
+    return {"negative": negative, "unsigned": unsigned}
+
+
+def _plain_from(negative: Column, unsigned: Column, e_at: Column) -> Column:
+    """The plain decimal text from the parts; no regular expressions."""
+    plain = F.when(unsigned.endswith(".0"), F.substr(unsigned, F.lit(1), F.length(unsigned) - 2)).otherwise(unsigned)
+    mantissa = F.substr(unsigned, F.lit(1), e_at - 1)
+    exponent = F.substr(unsigned, e_at + 1).cast("int")
+    fraction = F.substr(mantissa, F.lit(3))
+    digits = F.concat(F.substr(mantissa, F.lit(1), F.lit(1)), F.when(fraction == "0", F.lit("")).otherwise(fraction))
+    point = exponent + 1
+    shifted = (
+        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+        .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+    )
+    body = F.when(e_at > 0, shifted).otherwise(plain)
+    return F.concat(F.when(negative & (body != "0"), F.lit("-")).otherwise(F.lit("")), body)
+
+
 def plain_decimal(value: Column) -> Column:
     """A finite double as plain decimal text with no exponent, e.g. 0.0001,
     3000 or -1.25, that parses back to the same double.
 
     Spark's double-to-string cast gives the shortest digits that identify
     the double, sometimes in scientific form ("1.0E-4"); the decimal point is
-    moved by the exponent and trailing zeros are dropped.
+    moved by the exponent and a trailing ".0" is dropped.
     """
-    text = value.cast("string")
-    negative = text.startswith("-")
-    unsigned = F.regexp_replace(text, "^-", "")
-    mantissa = F.split_part(unsigned, F.lit("E"), F.lit(1))
-    exponent = F.coalesce(F.nullif(F.split_part(unsigned, F.lit("E"), F.lit(2)), F.lit("")), F.lit("0")).cast("int")
-    int_digits = F.split_part(mantissa, F.lit("."), F.lit(1))
-    digits = F.concat(int_digits, F.split_part(mantissa, F.lit("."), F.lit(2)))
-    point = F.length(int_digits) + exponent
-    n = F.length(digits)
-    body = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
-    )
-    trimmed = F.when(body.contains("."), F.regexp_replace(body, r"\.?0+$", "")).otherwise(body)
-    trimmed = F.regexp_replace(trimmed, "^0+(?=\\d)", "")
-    return F.concat(F.when(negative & (trimmed != "0"), F.lit("-")).otherwise(F.lit("")), trimmed)
+    parts = _decimal_parts(value.cast("string"))
+    return _plain_from(parts["negative"], parts["unsigned"], F.instr(parts["unsigned"], "E"))
 
 
 def _pairs_generic(column: str, sep: str, lead: str, value) -> Column:
@@ -155,70 +168,25 @@ def _escape_text(text: str, chars: str) -> str:
 
 def _with_plain_decimals(df: DataFrame, sources: dict[str, Column]) -> DataFrame:
     """Add one plain-decimal text column per source double (NULL for NULL),
-    computed in stages: each stage names its intermediate values, so no
-    expression is repeated and the whole chain stays in generated code.
-    Same text as `plain_decimal`."""
+    computed in stages so that each intermediate value is named once and the
+    whole chain stays in generated code.  Same text as `plain_decimal`."""
     names = list(sources)
     keep = [F.col(c) for c in df.columns]
-    t = df.select(*keep, *[sources[o].cast("string").alias(f"{o}_t") for o in names])
-    u = t.select(
+    texts = df.select(*keep, *[sources[o].cast("string").alias(f"{o}_t") for o in names])
+    split = []
+    for o in names:
+        pieces = _decimal_parts(F.col(f"{o}_t"))
+        split += [pieces["negative"].alias(f"{o}_n"), pieces["unsigned"].alias(f"{o}_u")]
+    parts = texts.select(*keep, *split)
+    located = parts.select(
         *keep,
-        *[F.col(f"{o}_t").startswith("-").alias(f"{o}_neg") for o in names],
-        *[F.regexp_replace(F.col(f"{o}_t"), "^-", "").alias(f"{o}_u") for o in names],
+        *[F.col(f"{o}_n") for o in names],
+        *[F.col(f"{o}_u") for o in names],
+        *[F.instr(F.col(f"{o}_u"), "E").alias(f"{o}_e") for o in names],
     )
-    m = u.select(
-        *keep,
-        *[F.col(f"{o}_neg") for o in names],
-        *[F.split_part(F.col(f"{o}_u"), F.lit("E"), F.lit(1)).alias(f"{o}_m") for o in names],
-        *[
-            F.coalesce(F.nullif(F.split_part(F.col(f"{o}_u"), F.lit("E"), F.lit(2)), F.lit("")), F.lit("0"))
-            .cast("int")
-            .alias(f"{o}_e")
-            for o in names
-        ],
-    )
-    d = m.select(
-        *keep,
-        *[F.col(f"{o}_neg") for o in names],
-        *[
-            F.concat(
-                F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(1)),
-                F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(2)),
-            ).alias(f"{o}_d")
-            for o in names
-        ],
-        *[
-            (F.length(F.split_part(F.col(f"{o}_m"), F.lit("."), F.lit(1))) + F.col(f"{o}_e")).alias(f"{o}_p")
-            for o in names
-        ],
-    )
-
-    def body(o: str) -> Column:
-        digits, point = F.col(f"{o}_d"), F.col(f"{o}_p")
-        n = F.length(digits)
-        return (
-            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-            .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
-        )
-
-    b = d.select(*keep, *[F.col(f"{o}_neg") for o in names], *[body(o).alias(f"{o}_b") for o in names])
-
-    def trimmed(o: str) -> Column:
-        text = F.col(f"{o}_b")
-        text = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
-        return F.regexp_replace(text, "^0+(?=\\d)", "")
-
-    r = b.select(*keep, *[F.col(f"{o}_neg") for o in names], *[trimmed(o).alias(f"{o}_r") for o in names])
-    return r.select(
+    return located.select(
         *keep,
-        *[
-            F.concat(
-                F.when(F.col(f"{o}_neg") & (F.col(f"{o}_r") != "0"), F.lit("-")).otherwise(F.lit("")),
-                F.col(f"{o}_r"),
-            ).alias(o)
-            for o in names
-        ],
+        *[_plain_from(F.col(f"{o}_n"), F.col(f"{o}_u"), F.col(f"{o}_e")).alias(o) for o in names],
     )
 
 
