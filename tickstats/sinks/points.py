@@ -57,8 +57,14 @@ def to_points(
 ) -> DataFrame:
     """Shape rows as points; `fields` maps field keys to source columns."""
     tag_map = F.create_map(*[x for k, v in tags.items() for x in (F.lit(k), F.lit(v))])
-    field_map = F.create_map(*[x for key, c in fields for x in (F.lit(key), F.col(c).cast("double"))])
-    kept = F.map_filter(field_map, lambda k, v: v.isNotNull() & is_finite(v))
+    # One-entry maps for the finite values, concatenated: plain expressions
+    # that stay in generated code (map_filter's lambda would be interpreted).
+    empty = F.create_map().cast("map<string,double>")
+    entries = []
+    for key, c in fields:
+        value = F.col(c).cast("double")
+        entries.append(F.when(value.isNotNull() & is_finite(value), F.create_map(F.lit(key), value)).otherwise(empty))
+    kept = F.map_concat(*entries)
     points = df.select(
         time.alias("time"),
         measurement.alias("measurement"),

@@ -33,10 +33,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     yields many more partitions than slots and is returned unchanged, with no
     shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def read_history_lines(spark: SparkSession, base: str) -> DataFrame:
