@@ -22,7 +22,8 @@ tests).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ DEDUPE_DELAY = "1 hour"
 Sender = Callable[[list[str]], None]
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Start queries inside this block with `partitions` state partitions.
+
+    A streaming query copies the session's settings when it starts, and its
+    stateful operators keep the shuffle partition count of their first start
+    for the life of the checkpoint; choose it for the cluster, not for the
+    session's batch work.  The session's own setting is restored on exit.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _start(spark: SparkSession, writer, trigger: dict, checkpoint: str, name: str | None = None):
     configure(spark)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
