@@ -4,7 +4,6 @@ hand-built bars (times are seconds after 2020-03-09 09:31:00 UTC)."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickstats import operators as ops
 
