@@ -255,8 +255,15 @@ def send_lines(lines: DataFrame, send: Callable[[list[str]], None], batch_size:
     retry; points keyed by measurement, tags and time overwrite themselves in
     a time-series store, so a resend is harmless."""
 
+    # Self-contained, so executors need only `send`, not this package.
     def each_partition(rows):
-        for batch in chunked((r.line for r in rows), batch_size):
+        batch = []
+        for row in rows:
+            batch.append(row.line)
+            if len(batch) == batch_size:
+                send(batch)
+                batch = []
+        if batch:
             send(batch)
 
     lines.foreachPartition(each_partition)
