@@ -32,3 +32,23 @@ def test_history_files_become_numbered_lines(spark, scratch):
     assert clean == {("JPM", 2): (0.01, 0.02), ("JPM", 3): (-0.01, 0.0), ("ABCD B", 2): (0.1, 0.2)}
     rejects = {(r.symbol, r.line_no): r.reason for r in ops.history_rejects(lines).collect()}
     assert rejects == {("JPM", 5): "field_count", ("ABCD B", 3): "bad_number"}
+
+
+def test_history_files_round_trip_the_stored_lines(spark, data_dir, scratch):
+    """Writing the stored history lines back out as CSV files and reading
+    the folder gives the same lines and the same cleaned history."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_dir}/sf0.001/history_lines.parquet").to_pylist()
+    files = {}
+    for row in table:
+        files.setdefault(row["file_path"], {})[row["line_no"]] = row["line"]
+    for path, lines in files.items():
+        text = "\n".join(lines[i] for i in range(1, max(lines) + 1)) + "\n"
+        write(f"{scratch}/{path}", text)
+    read = read_history_files(spark, f"{scratch}/returns")
+    stored = spark.read.parquet(f"{data_dir}/sf0.001/history_lines.parquet")
+    assert sorted(read.collect()) == sorted(stored.select("file_path", "line_no", "line").collect())
+    a = sorted(ops.clean_history(ops.history_scan(read)).collect())
+    b = sorted(ops.clean_history(ops.history_scan(stored)).collect())
+    assert a == b and len(a) > 0
