@@ -172,3 +172,24 @@ def test_write_lines_overwrites(spark, scratch):
     P.write_lines(first, target)
     P.write_lines(first.limit(1), target)
     assert spark.read.text(target).count() == 1
+
+
+def test_export_writes_sends_and_overwrites(spark, data_dir, scratch):
+    from tickstats.plans import batch
+
+    base = f"{data_dir}/sf0.001"
+    out = f"{scratch}/lines"
+    sizes_file = f"{scratch}/sizes"
+
+    def send(lines):
+        with open(sizes_file, "a") as f:
+            f.write(f"{len(lines)}\n")
+
+    first = batch.export_points(spark, base, out=out, send=send).count()
+    points = batch.return_points(spark, base).count() + batch.stats_points(spark, base).count()
+    assert first == points > 0
+    with open(sizes_file) as f:
+        sizes = [int(x) for x in f.read().split()]
+    assert sum(sizes) == points and max(sizes) <= 1000
+    again = batch.export_points(spark, base, out=out).count()
+    assert again == first and spark.read.text(out).count() == points
