@@ -3,6 +3,8 @@ on a whole Arrow batch at once instead of row by row."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,16 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def chunks(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in slices of about `size` bytes, at least a row each, to bound what is derived per byte."""
+    starts = flat_bytes(column)[1]
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, side="right")) - 1)
+        yield column.slice(first, last - first)
+        first = last
+
+
 def gather(values: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs of `values` (run i is starts[i]:starts[i+1]) laid one after another
     in the order `wanted`, and where each begins, with the end of the last."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import binary_rows, flat_bytes, hashed_words, id_and_text, mix, with_id
+from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, with_id
 from tickstats.llm.graph import components
 
 SKETCH_BITS = 1024
@@ -31,6 +31,10 @@ _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of `words` words, with A-Z in
     lower case. A text of fewer words is one run; one without words has none."""
+    return [found for part in chunks(texts) for found in _shingle_sets(part, words)]
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     data, starts = flat_bytes(texts)
     hashes, at = hashed_words(_LOWER[data], starts)
     runs = max(len(hashes) - words + 1, 0)
@@ -119,71 +123,73 @@ def sketched(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(sketch, with_id(rows, "size long", "set_key binary", "bits binary", "keys array<long>"))
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of each run of equal keys in rows sorted by key."""
-    held: list[list[np.ndarray]] = []
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, in tables that hold all rows of each key that they hold."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        bits = flat_bytes(batch.column("bits"))[0].view(np.uint64).reshape(batch.num_rows, -1)
-        columns = [batch.column(name).to_numpy() for name in ("key", "node", "size", "root")] + [bits]
-        edges = [0, *(np.flatnonzero(np.diff(columns[0])) + 1).tolist(), batch.num_rows]
-        for begin, end in zip(edges[:-1], edges[1:], strict=True):
-            run = [column[begin:end] for column in columns]
-            if held and held[0][0][0] != run[0][0]:
-                yield [np.concatenate(parts) for parts in zip(*held, strict=True)] if len(held) > 1 else held[0]
-                held = []
-            held.append(run)
+        keys = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if held and cut == 0 and len(keys) and held[-1].column("key")[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        if len(keys):
+            held.append(batch.slice(cut))
     if held:
-        yield [np.concatenate(parts) for parts in zip(*held, strict=True)]
+        yield pa.Table.from_batches(held)
+
+
+def _pairs_within(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows with equal keys in sorted keys, by their distance: later rows, earlier rows."""
+    earlier, distance = np.arange(len(keys)), 0
+    while len(earlier):
+        distance += 1
+        earlier = earlier[earlier < len(keys) - distance]
+        earlier = earlier[keys[earlier] == keys[earlier + distance]]
+        yield earlier + distance, earlier
 
 
 def candidate_pairs(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b, differ) of nodes that share a key and may be alike by their bits,
     and have different roots. With `closest`, only the closest smaller node for each.
 
-    `shared` has key, node, size, root and bits. Pairs are compared in blocks within
-    the task that holds a key, and only those that pass leave it."""
+    `shared` has key, node, size, root and bits. All rows of a key are compared in
+    one task, and only pairs that pass leave it."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        for _, node, size, root, bits in _buckets(batches):
-            if len(node) < 2 or (root == root[0]).all():
-                continue
-            order = np.argsort(node)
-            node, size, root, bits = node[order], size[order], root[order], bits[order]
-            step = max(1, 200_000 // len(node))
-            for begin in range(1, len(node), step):
-                rows = slice(begin, begin + step)
-                upto = min(begin + step, len(node))
-                differ = np.bitwise_count(bits[rows, None] ^ bits[None, :upto]).sum(axis=2, dtype=np.int64)
-                most = (size[rows, None] + size[None, :upto]) * (100 - percent) // (100 + percent)
-                alike = (differ <= most) & (node[rows, None] > node[None, :upto]) & (root[rows, None] != root[None, :upto])
+        for table in _whole_groups(batches):
+            key, node, size, root = (table.column(name).to_numpy() for name in ("key", "node", "size", "root"))
+            bits = flat_bytes(table.column("bits").combine_chunks())[0].view(np.uint64).reshape(len(key), -1)
+            first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+            mixed = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
+            mixed_rows = np.flatnonzero(np.repeat(mixed, np.diff(np.append(first, len(key)))))
+            key, node, size, root, bits = key[mixed_rows], node[mixed_rows], size[mixed_rows], root[mixed_rows], bits[mixed_rows]
+            best, partner, found = np.full(len(key), SKETCH_BITS + 1), np.zeros(len(key), np.int64), []
+            for a, b in _pairs_within(key):
+                differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+                alike = (root[a] != root[b]) & (differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent))
+                a, b, differ = a[alike], b[alike], differ[alike]
                 if closest:
-                    differ = np.where(alike, differ, SKETCH_BITS + 1)
-                    b = differ.argmin(axis=1)
-                    a = np.flatnonzero(alike.any(axis=1))
-                    b = b[a]
-                else:
-                    a, b = np.nonzero(alike)
-                if len(a):
-                    found.append(np.stack((node[rows][a], node[b], differ[a, b])))
-            if sum(f.shape[1] for f in found) > 50_000:
-                yield _pairs(found)
-                found = []
-        if found:
-            yield _pairs(found)
-
-    dealt = shared.select("key", "node", "size", "root", "bits").repartition("key").sortWithinPartitions("key")
+                    closer = differ < best[a]
+                    best[a[closer]], partner[a[closer]] = differ[closer], b[closer]
+                elif len(a):
+                    found.append(np.stack((node[a], node[b], differ)))
+            if closest:
+                a = np.flatnonzero(best <= SKETCH_BITS)
+                found = [np.stack((node[a], node[partner[a]], best[a]))]
+            if found:
+                a, b, differ = np.unique(np.concatenate(found, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(differ)], ["a", "b", "differ"])
+
+    dealt = shared.select("key", "node", "size", "root", "bits").repartition("key").sortWithinPartitions("key", "node")
     pairs = dealt.mapInArrow(compare, "a long, b long, differ long")
     if closest:
         return pairs.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("best")).select("a", "best.b")
     return pairs.select("a", "b").distinct()
 
 
-def _pairs(found: list[np.ndarray]) -> pa.RecordBatch:
-    a, b, differ = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(differ)], ["a", "b", "differ"])
-
-
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets (node, shingles) have the wanted Jaccard likeness."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import flat_bytes, hashed_words, id_and_text, with_id
+from tickstats.llm.columns import chunks, flat_bytes, hashed_words, id_and_text, with_id
 
 #: Byte classes whose shares describe a text's make-up.
 CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".", b",", b"!", b"?", b"|", b"#$%&*@^~=+_", b"<>{}[]\\/", b"\"'`;:-()")
@@ -23,6 +23,11 @@ for _number, _bytes in enumerate(CLASSES):
 def describe(texts: pa.Array) -> np.ndarray:
     """A row of numbers per text: size, shares of byte classes, word length, and how
     much words and word pairs repeat. Empty texts are all zero."""
+    parts = [_describe(part) for part in chunks(texts)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(CLASSES) + 6))
+
+
+def _describe(texts: pa.Array) -> np.ndarray:
     data, starts = flat_bytes(texts)
     rows, width = len(texts), len(CLASSES) + 1
     sizes = np.diff(starts)

@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstats.llm.columns import flat_bytes, mix
+from tickstats.llm.columns import chunks, flat_bytes, mix
 
 PIECE = 32
-CHUNK = 2 << 20
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _ODD = [np.uint64(x) for x in (mix(np.arange(300, 316, dtype=np.uint64)) | np.uint64(1)).tolist()]
 
@@ -134,12 +133,10 @@ def _list_runs(rows: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = flat_bytes(batch.column("text"))
             first = 0
-            while first < batch.num_rows:  # chunks of whole texts bound the memory for hashes
-                last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHUNK, side="right")) - 1)
-                here = starts[first : last + 1]
-                row, begin, passages, key, content, inner = runs_of(data[here[0] : here[-1]], here - here[0], length)
+            for texts in chunks(batch.column("text")):
+                last = first + len(texts)
+                row, begin, passages, key, content, inner = runs_of(*flat_bytes(texts), length)
                 fields = [pa.array(x) for x in (begin, passages.astype(np.int64), key.view(np.int64), content.view(np.int64), inner)]
                 offsets = np.searchsorted(row, np.arange(last - first + 1)).astype(np.int32)
                 runs = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(run)))

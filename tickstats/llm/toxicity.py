@@ -166,13 +166,13 @@ def learn_lexicon(
     label_column: str = "toxic",
     usable: Column | None = None,
     sample: int = 5_000,
-    least: float = 1.5,
+    least: float = 1.0,
     most_terms: int = 50_000,
 ) -> ToxicLexicon:
     """Learns from at most `sample` toxic and twice as many clean labelled documents.
 
     A word or stem enters with the log ratio of its document frequencies in the
-    two, less two standard errors, if that is `least` or more. `usable`, a condition
+    two, less one standard error, if even three errors less it is `least` or more. `usable`, a condition
     on the id column, keeps documents out of training. Without toxic labels the
     lexicon is empty."""
     usable = F.lit(True) if usable is None else usable
@@ -211,10 +211,10 @@ def learn_lexicon(
     if sizes is None or not sizes["t"]:
         return ToxicLexicon({}, prior)
     ratio = F.log((F.col("t") + 0.5) / (sizes["t"] + 1)) - F.log((F.col("c") + 0.5) / (sizes["c"] + 1))
-    sure = ratio - 2 * F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    kept = counts.filter("term != ''").select("term", ratio.alias("weight"), sure.alias("sure")).filter(F.col("sure") >= least)
-    heaviest = kept.orderBy(F.desc("sure"), "term").limit(most_terms).collect()
-    return ToxicLexicon({row["term"]: row["sure"] for row in heaviest}, prior)
+    error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
+    kept = counts.filter("term != ''").select("term", (ratio - error).alias("weight"), (ratio - 3 * error).alias("sure"))
+    heaviest = kept.filter(F.col("sure") >= least).orderBy(F.desc("sure"), "term").limit(most_terms).collect()
+    return ToxicLexicon({row["term"]: row["weight"] for row in heaviest}, prior)
 
 
 def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
