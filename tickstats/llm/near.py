@@ -16,13 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, with_id
 from tickstats.llm.graph import components
 
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -227,7 +227,8 @@ def near_duplicates(
     # The numbers are stable because they are stored with the rows.
     sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     parts = sets.select(F.explode("keys").alias("key"), "node")
-    shared = parts.join(parts.groupBy("key").count().filter("count > 1").select("key"), "key")
+    together = F.count("*").over(Window.partitionBy("key"))
+    shared = parts.withColumn("together", together).filter("together > 1").drop("together")
     shared = shared.join(sets.select("node", "size", "bits"), "node").checkpoint()
 
     involved = shared.select("node").distinct().join(sets.select("node", "set_key", "first_id"), "node")
