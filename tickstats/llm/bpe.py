@@ -76,7 +76,7 @@ class TokenAutomaton:
         """Whether the automaton has an arc labelled b out of the state after a."""
         arc = self._arcs.get((a, b))
         if arc is None:
-            if len(self._arcs) > 2_000_000:
+            if len(self._arcs) > 500_000:
                 self._arcs.clear()
             arc = self._arcs[a, b] = self._trace(a, b)
         return arc
@@ -134,7 +134,7 @@ def _automaton(tokenizer_json: str) -> TokenAutomaton:
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     encode = _automaton(tokenizer_json).encode
-    return PieceEncoder(lambda pieces: list(map(encode, pieces)))
+    return PieceEncoder(lambda pieces: list(map(encode, pieces)), remembered=1_000_000)
 
 
 @lru_cache(maxsize=2)

@@ -3,11 +3,13 @@ on a whole Arrow batch at once instead of row by row."""
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +20,22 @@ def id_and_text(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.select(F.col(id_column).alias("doc_id"), text.alias("text"))
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder (a URI) below the one that driver and executors share."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+    return f"{root if '://' in root else 'file://' + os.path.abspath(root.removeprefix('file:'))}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` written to the shared folder and read again: lineage ends here as with a
+    checkpoint, but Parquet takes a fraction of the space."""
+    folder = shared_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def with_id(rows: DataFrame, *fields: str) -> T.StructType:
     """The schema `doc_id` (typed as in rows) followed by fields like "score double"."""
     return T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL(", ".join(fields))])

@@ -77,7 +77,7 @@ def with_next(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
     found = rows.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] if buckets > 1 else []
     edges = sorted(set(found or []))
     dealt = rows.withColumn("_bucket", _bucket(F.col("doc_id"), edges)).withColumn("_guest", F.lit(0))
-    tops = sorted(rows.groupBy(_bucket(F.col("doc_id"), edges)).agg(F.max("doc_id")).collect(), reverse=True)
+    tops = sorted(dealt.groupBy("_bucket").agg(F.max("doc_id")).collect(), reverse=True)
     # The first row of each range is a guest at the end of the range above; that of the highest, of the lowest.
     hosts = [tops[-1], *tops[:-1]] if tops else []
     same = lambda value: F.col("doc_id").eqNullSafe(F.lit(value))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, with_id
+from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, with_id
 from tickstats.llm.graph import components
 
 SKETCH_BITS = 512
@@ -220,19 +220,19 @@ def near_duplicates(
     Rows that repeat an id are separate texts with that id; null ids only name a component that has
     no other. An empty table gives no rows. Needs a checkpoint folder."""
     rows = id_and_text(docs, id_column, text_column)
-    texts = sketched(rows, words, percent).checkpoint()
+    texts = stored(sketched(rows, words, percent))
     sets = texts.filter("size > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys")
     )
     # The numbers are stable because they are stored with the rows.
-    sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     parts = sets.select(F.explode("keys").alias("key"), "node")
     together = F.count("*").over(Window.partitionBy("key"))
     shared = parts.withColumn("together", together).filter("together > 1").drop("together")
-    shared = shared.join(sets.select("node", "size", "bits"), "node").checkpoint()
+    shared = stored(shared.join(sets.select("node", "size", "bits"), "node"))
 
     involved = shared.select("node").distinct().join(sets.select("node", "set_key", "first_id"), "node")
-    full = _full_sets(rows, involved, words).checkpoint()
+    full = stored(_full_sets(rows, involved, words))
     close = verified(candidate_pairs(shared.withColumn("root", F.col("node")), percent, closest=True), full, percent)
     close = close.checkpoint()
     roots = components(close)

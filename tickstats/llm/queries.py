@@ -4,13 +4,12 @@ and the folder that holds the tables, and returns the full result."""
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.llm import bpe, exact, fingerprints, near, packing, quality, repeats, toxicity, urls, warc
-from tickstats.llm.columns import id_and_text
+from tickstats.llm.columns import id_and_text, shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,14 +25,6 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below the one that driver and executors share."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-    return f"{root if '://' in root else 'file://' + os.path.abspath(root.removeprefix('file:'))}/{name}-{uuid.uuid4().hex}"
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut and packed into windows of 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))

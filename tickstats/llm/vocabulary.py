@@ -3,6 +3,7 @@ span the cut, so each distinct piece of a batch is encoded once."""
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -25,7 +26,7 @@ class PieceEncoder:
     `encode` turns a list of distinct pieces into as many lists of ids. Ids of up to
     `remembered` pieces are kept between batches."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 1_500_000):
         self._encode, self._remembered, self._known = encode, remembered, {}
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +54,7 @@ class PieceEncoder:
             known.clear()
             new = pieces
         for piece, ids in zip(new, self._encode(new), strict=True):
-            known[piece] = np.array(ids, np.uint32).tobytes()
+            known[piece] = array("I", ids).tobytes()
         runs = [known[piece] for piece in pieces]
         starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs))))) // 4
         return np.frombuffer(b"".join(runs), np.uint32), starts
