@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats.llm import exact, near, packing, quality, repeats
-from tickstats.llm.queries import shared_folder, table, tokenizer
+from tickstats.llm.columns import shared_folder
+from tickstats.llm.queries import table, tokenizer
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
