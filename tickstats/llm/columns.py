@@ -22,10 +22,12 @@ def id_and_text(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder (a URI) below the one that driver and executors share."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-    return f"{root if '://' in root else 'file://' + os.path.abspath(root.removeprefix('file:'))}/{name}-{uuid.uuid4().hex}"
+    if "://" not in root:  # Spark writes local folders as file:/path
+        root = "file://" + os.path.abspath(root.removeprefix("file:"))
+    return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(rows: DataFrame) -> DataFrame:
