@@ -10,7 +10,7 @@ from tickstats.sources.messages import decode_payload
 
 TS = '"timestamp":"2020-03-09 09:31:00"'
 
-# Payloads made up for the test; the first mirrors a typical feed message.
+# The first payload is a usual feed message; the others are made up for the test.
 MESSAGES = [
     (1, '{"volume":"931122","symbol":"JPM","high":"96.8200","low":"95.1400","close":"95.1600","open":"96.5700",' + TS + "}"),
     (2, '{"symbol":"GS","open":1,"high":2,"low":0.5,"close":1.5,"volume":7,"id":"a","venue":"X",' + TS + "}"),
@@ -193,3 +193,12 @@ def test_export_writes_sends_and_overwrites(spark, data_dir, scratch):
     assert sum(sizes) == points and max(sizes) <= 1000
     again = batch.export_points(spark, base, out=out).count()
     assert again == first and spark.read.text(out).count() == points
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Payloads made up for the test: a valid object with something wrong around it.
+    good = '{"symbol":"A","timestamp":"2026-03-06 14:33:00"}'
+    bad = [f"{good} trailing", good + good, good + "}", f"{good},{good}", f"{good}] x", f"{good}]", good.replace('"', "'"), f"[{good}]"]
+    messages = spark.createDataFrame(list(enumerate([good, f" {good}\n", *bad])), "message_id long, value string")
+    reasons = {r.message_id: r.reason for r in ops.classify_messages(messages).collect()}
+    assert reasons == {i: None if i < 2 else "malformed_json" for i in range(len(bad) + 2)}

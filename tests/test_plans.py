@@ -39,3 +39,11 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = physical_plan(batch.newest_first(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_payloads_are_parsed_once(spark):
+    from tickstats.operators import parse_ticks
+
+    messages = spark.createDataFrame([(1, "{}")], "message_id long, value string")
+    plan = parse_ticks(messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1

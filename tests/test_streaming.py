@@ -162,14 +162,65 @@ def test_late_ticks_are_reported_per_window(spark, scratch):
         return (mid, publish, json.dumps(payload).encode())
 
     early = [msg(i, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i)) for i in range(1, 90, 10)]
-    late = [msg(100, T0 + dt.timedelta(minutes=5, seconds=2), T0 + dt.timedelta(minutes=95))]
-    land(spark, f"{scratch}/landing", early)
-    land(spark, f"{scratch}/landing", late)
-    q = J.start_late_ticks(stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", DRAIN)
-    J.run_until_drained(q)
-    rows = J.read_batches(spark, f"{scratch}/out/late").collect()
-    assert sorted((r.message_id, (r.window_end - r.window_start).seconds) for r in rows) == [(100, 15), (100, 15)]
-    assert {r.watermark for r in rows} == {T0 + dt.timedelta(minutes=81) - dt.timedelta(minutes=30)}
+    dropped = msg(100, T0 + dt.timedelta(minutes=5, seconds=2), T0 + dt.timedelta(minutes=95))
+    kept = msg(101, T0 + dt.timedelta(minutes=60, seconds=2), T0 + dt.timedelta(minutes=95))
+    between, newest = (msg(100 + i, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i)) for i in (91, 200))
+    # Spark judges lateness by the watermark of the batch before the last.
+    for part in (early, [between], [dropped, kept], [newest]):
+        land(spark, f"{scratch}/landing", part)
+    feed = stream(spark, f"{scratch}/landing")
+    J.run_until_drained(J.start_window_returns(feed, f"{scratch}/out", f"{scratch}/ck", DRAIN, min_ticks=1))
+    messages = batch_messages(spark, [*early, between, dropped, kept, newest], [])
+    rows = J.late_ticks(messages, spark.read.parquet(f"{scratch}/out")).collect()
+    assert sorted((r.window_start, r.landed, r.used, r.late) for r in rows) == [
+        (T0 + dt.timedelta(minutes=4, seconds=50), 1, 0, 1),
+        (T0 + dt.timedelta(minutes=5), 1, 0, 1),
+    ]
+
+
+def test_messages_delivered_hours_late_count_once(spark, scratch):
+    # Made-up feed: a valid and a bad message published three hours before the
+    # newest one seen, each delivered again later.
+    def msg(mid, minutes, data=None):
+        t = T0 + dt.timedelta(minutes=minutes)
+        return mid, t, (data or json.dumps({"symbol": "AAA", "timestamp": f"{t:%Y-%m-%d %H:%M:%S}"})).encode()
+
+    late = [msg(2, 0), msg(3, 0, "{}")]
+    for part in ([msg(1, 180)], late, [*late, msg(1, 180), msg(4, 181)]):
+        land(spark, f"{scratch}/landing", part)
+    feed = stream(spark, f"{scratch}/landing")
+    J.run_until_drained(
+        J.ingest_ticks(feed, f"{scratch}/ticks", f"{scratch}/rejects", f"{scratch}/ck1", DRAIN),
+        J.quarantine_rejects(feed, f"{scratch}/quarantine", f"{scratch}/ck2", DRAIN),
+        J.start_tick_points(feed, f"{scratch}/points", f"{scratch}/ck3", DRAIN),
+    )
+    ids = lambda folder: sorted(r.message_id for r in J.read_batches(spark, f"{scratch}/{folder}").collect())
+    assert ids("ticks") == [1, 2, 4]
+    assert ids("rejects") == ids("quarantine") == [3]
+    assert J.read_batches(spark, f"{scratch}/points/points").count() == 3
+
+
+def test_a_replayed_batch_gives_the_same_messages(spark, scratch):
+    batch = spark.createDataFrame([(1, T0), (2, T0)], "message_id long, publish_time timestamp")
+    for number, expected in ((0, 2), (0, 2), (1, 0), (0, 2)):
+        assert J.first_deliveries(batch, number, scratch).count() == expected
+
+
+def test_equal_returns_have_no_spread(spark, scratch):
+    history = spark.createDataFrame([("A", 0.1, 0.1)] * 3, "symbol string, open_return double, close_return double")
+    ends = [T0 + dt.timedelta(days=day, seconds=s) for day in range(3) for s in (0, 15, 30)]
+    live = spark.createDataFrame(
+        [("A", end, 0.1, 0.1) for end in ends], "symbol string, window_end timestamp, open_return double, close_return double"
+    )
+    for row in ops.running_stats(history, live).collect():
+        assert (row.std_open_return, row.volatility_open) == (0.0, None)
+
+
+def test_preview_prints_batches(spark, scratch):
+    land(spark, f"{scratch}/landing", feed_rows()[0][:5])
+    query = J.preview(stream(spark, f"{scratch}/landing"), trigger=DRAIN)
+    J.run_until_drained(query)
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 5
 
 
 def test_pipeline_starts_every_output(spark, scratch):

@@ -22,6 +22,9 @@ from pyspark.sql.window import WindowSpec
 
 from tickstats.functions.columns import safe_divisor
 
+#: Relative difference up to which means of constant columns are the same value.
+EQUAL_MEANS = 1e-13
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -67,6 +70,9 @@ def merge(a: Moments, b: Moments) -> Moments:
     """Chan's pairwise merge of two summaries; either may be empty."""
     n = a.n + b.n
     d = b.mean - a.mean
+    # Summaries of one and the same value have means that differ by rounding
+    # at most; that difference is no spread.
+    d = F.when((a.m2 == 0) & (b.m2 == 0) & (F.abs(d) <= EQUAL_MEANS * F.abs(a.mean)), F.lit(0.0)).otherwise(d)
     na, nb, nt = a.n.cast("double"), b.n.cast("double"), n.cast("double")
     mean = F.when(a.n == 0, b.mean).when(b.n == 0, a.mean).otherwise(a.mean + d * nb / safe_divisor(nt))
     m2 = (

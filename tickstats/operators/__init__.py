@@ -38,7 +38,6 @@ from tickstats.operators.stats import (
     return_stats,
     running_from_state,
     running_stats,
-    state_stats,
 )
 
 __all__ = [
@@ -68,7 +67,6 @@ __all__ = [
     "rewindow_returns",
     "running_from_state",
     "running_stats",
-    "state_stats",
     "split_history",
     "tick_returns",
     "tumbling_returns",

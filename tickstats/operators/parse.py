@@ -2,8 +2,8 @@
 
 A message is a JSON object such as
 
-    {"volume":"931","symbol":"ABCD","high":"96.8200","low":"95.1400",
-     "close":"95.1600","open":"96.5700","timestamp":"2026-03-06 14:31:07"}
+    {"symbol": "WXYZ", "timestamp": "2026-03-06 15:00:00", "volume": 12,
+     "open": "10.5", "high": "11", "low": "10.25", "close": "10.75"}
 
 Numbers may be quoted or bare; unknown keys are ignored.  Payloads are parsed
 once with `from_json`, so the rules below are plain column expressions in the
@@ -45,17 +45,23 @@ def _utc_timestamp(text: Column) -> Column:
     )
 
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 
 
 def _payload_schema(keys: list[str]) -> str:
-    """The keys read from a payload plus the corrupt-record column that flags
-    unparsable text.  `symbol` is read as VARIANT because its JSON type
+    """The keys read from a payload, and the end mark of `_wrapped`.  `symbol` is read as VARIANT because its JSON type
     matters (it must be a string); every other key is read as text: a JSON
     string gives its content, a number its literal, null gives NULL, and
     true/false, arrays or objects give text that no number pattern accepts."""
     fields = [f"`{k}`: {'variant' if k == 'symbol' else 'string'}" for k in keys]
-    return "struct<" + ", ".join(fields) + f", `{_CORRUPT}`: string>"
+    return "array<struct<" + ", ".join(fields) + f", `{_END}`: string>>"
+
+
+def _wrapped(value: Column) -> Column:
+    """The payload as the first of two array elements, the second an end mark.
+    Only a payload that is one whole JSON value leaves exactly these two: text
+    after it either breaks the array, ends it early or adds elements."""
+    return F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]'))
 
 
 def classify_messages(
@@ -77,11 +83,14 @@ def classify_messages(
     passthrough = [F.col(c) for c in messages.columns]
     keys = ["symbol", *NUMBER_FIELDS, "id"] + ([] if event_time is not None else ["timestamp"])
 
-    payload = F.from_json("value", _payload_schema(keys), {"columnNameOfCorruptRecord": _CORRUPT})
-    parsed = messages.select(*passthrough, payload.alias("_p"))
+    payload = F.from_json(_wrapped(F.col("value")), _payload_schema(keys), {"allowSingleQuotes": "false"})
+    # Filters stay above a generator, so none of them repeats the parser.
+    parsed = messages.select(*passthrough, F.explode(F.array(payload)).alias("_all"))
+    parsed = parsed.select(*passthrough, "_all", F.get("_all", F.lit(0)).alias("_p"))
     is_object = (
-        F.col("_p").isNotNull()
-        & F.col(f"_p.{_CORRUPT}").isNull()
+        (F.size("_all") == 2)
+        & F.col("_p").isNotNull()
+        & (F.get("_all", F.lit(1))[_END] == "1")
         & F.col("value").rlike(r"^\s*\{")
     )
     looked_up = parsed.select(

@@ -58,7 +58,7 @@ def feed_quality(bars: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     )
 
 
-def bar_gaps(bars: DataFrame, min_gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+def bar_gaps(bars: DataFrame, min_gap_seconds: int = GAP_SECONDS, bucket_seconds: int = 60) -> DataFrame:
     """Quiet stretches: per symbol, each pair of consecutive distinct bars
     (in bar order) more than `min_gap_seconds` apart, as symbol, bar_id (the
     bar ending the gap), gap_start, gap_end and gap_seconds.

@@ -42,7 +42,7 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def tick_returns(bars: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def tick_returns(bars: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Bar-to-bar returns: symbol, bar_id, ts, open/high/low/close_return and
     the current bar's volume.  Every bar but a symbol's first gives one row.
 

@@ -33,7 +33,7 @@ def with_previous(
     order_key: Column,
     carry: Sequence[str],
     dedupe_on: str,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Rows of `df` (copies sharing `dedupe_on` collapsed to one) with a
     struct column `prev` holding the `carry` columns of the previous row of

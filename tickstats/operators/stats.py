@@ -17,16 +17,6 @@ from pyspark.sql import functions as F
 from tickstats.functions import moments as M
 from tickstats.functions.columns import safe_divisor, time_bucket, utc_date
 
-STATS_SELECT = (
-    "n",
-    "avg_open_return",
-    "avg_close_return",
-    "std_open_return",
-    "std_close_return",
-    "volatility_open",
-    "volatility_close",
-)
-
 
 def _grouped_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     grouped = df.groupBy(*keys) if keys else df.groupBy()
@@ -98,14 +88,6 @@ def history_seed(history: DataFrame) -> DataFrame:
     return moment_state(history).select("symbol", "n", "open_mean", "open_m2", "close_mean", "close_m2")
 
 
-def state_stats(state: DataFrame) -> DataFrame:
-    """Statistics per symbol read off a moment state."""
-    return state.select(
-        "symbol",
-        *M.stats_columns(F.col("n"), M.Moments.of("open"), M.Moments.of("close")),
-    )
-
-
 def latest_stats(history: DataFrame, live: DataFrame) -> DataFrame:
     """Current statistics per symbol over all history rows and all live
     window returns together (a dashboard snapshot)."""

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats import operators as ops
-from tickstats.session import configure, new_run_dir
+from tickstats.session import checkpoint_root, new_run_dir
 from tickstats.sinks import points as P
 from tickstats.sources import (
     decoded_messages,
     read_bar_messages,
     read_history_lines,
     read_price_bars,
-    spread_small_scan,
 )
 from tickstats.streaming.state import MomentStore
 
@@ -30,8 +29,7 @@ from tickstats.streaming.state import MomentStore
 def messages(spark: SparkSession, base: str) -> DataFrame:
     """Stored messages with decoded payloads; parsing them is CPU-heavy, so a
     scan with fewer partitions than task slots is spread first."""
-    configure(spark)
-    return decoded_messages(spread_small_scan(read_bar_messages(spark, base)))
+    return decoded_messages(read_bar_messages(spark, base))
 
 
 def parse_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -209,8 +207,8 @@ def stats_points(spark: SparkSession, base: str) -> DataFrame:
 def export_points(spark: SparkSession, base: str, out: str | None = None, send=None) -> DataFrame:
     """Backfill export: return and statistics points as line protocol.
 
-    Lines are written as text files to `out` (a fresh folder below the
-    checkpoint root by default), replacing an earlier run's files; with
+    Lines are written as text files to `out` (by default one fixed folder
+    below the checkpoint root), replacing an earlier run's files; with
     `send` given they are also handed over in batches of at most 1,000 per
     partition.  Returns the written lines.
     """
@@ -218,7 +216,7 @@ def export_points(spark: SparkSession, base: str, out: str | None = None, send=N
     stats = ops.running_stats(clean_history(spark, base), live)
     points = P.return_points(live).unionByName(P.stats_points(stats))
     lines = P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS)
-    target = out or f"{new_run_dir(spark, 'export_points')}/lines"
+    target = out or f"{checkpoint_root(spark)}/tickstats/export_points/lines"
     P.write_lines(lines, target)
     written = spark.read.text(target).select(F.col("value").alias("line"))
     if send is not None:

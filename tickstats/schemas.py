@@ -40,34 +40,3 @@ PRICE_FIELDS = ("open", "high", "low", "close")
 NUMBER_FIELDS = PRICE_FIELDS + ("volume",)
 
 TICK_COLUMNS = ("message_id", "symbol", "ts") + NUMBER_FIELDS + ("id",)
-
-WINDOW_RETURN_COLUMNS = (
-    "symbol",
-    "window_start",
-    "window_end",
-    "n_ticks",
-    "open_return",
-    "high_return",
-    "low_return",
-    "close_return",
-    "volume",
-)
-
-STATS_COLUMNS = (
-    "n",
-    "avg_open_return",
-    "avg_close_return",
-    "std_open_return",
-    "std_close_return",
-    "volatility_open",
-    "volatility_close",
-)
-
-POINT_SCHEMA = T.StructType(
-    [
-        T.StructField("time", T.TimestampType()),
-        T.StructField("measurement", T.StringType()),
-        T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("fields", T.MapType(T.StringType(), T.DoubleType())),
-    ]
-)

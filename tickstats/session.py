@@ -27,18 +27,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickstats/{job}/{uuid.uuid4().hex}"
-
-
-# Catalyst's constraint propagation grows exponentially with the number of
-# aliased CASE expressions stacked under a filter, which is exactly the shape
-# of the message classifier: with it on, planning one message query takes
-# tens of seconds, and a streaming job pays that again on every micro-batch.
-# The rules it feeds (inferring IS NOT NULL filters) buy nothing here.
-JOB_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
-
-
-def configure(spark: SparkSession) -> None:
-    """Apply the settings the message jobs rely on to plan quickly."""
-    for key, value in JOB_CONF.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)

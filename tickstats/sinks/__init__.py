@@ -1,7 +1,6 @@
 """Sinks: time-series points, line protocol, files and batched senders."""
 
 from tickstats.sinks.points import (
-    chunked,
     line_protocol,
     plain_decimal,
     return_points,
@@ -13,7 +12,6 @@ from tickstats.sinks.points import (
 )
 
 __all__ = [
-    "chunked",
     "line_protocol",
     "plain_decimal",
     "return_points",

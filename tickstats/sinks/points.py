@@ -238,17 +238,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
-def chunked(lines: Iterable[str], size: int = SEND_BATCH_SIZE) -> Iterable[list[str]]:
-    batch: list[str] = []
-    for line in lines:
-        batch.append(line)
-        if len(batch) == size:
-            yield batch
-            batch = []
-    if batch:
-        yield batch
-
-
 def send_lines(lines: DataFrame, send: Callable[[list[str]], None], batch_size: int = SEND_BATCH_SIZE) -> None:
     """Hand the lines of each partition to `send` in batches of at most
     `batch_size`, from the executors.  Delivery is at least once when tasks

@@ -6,8 +6,6 @@ from tickstats.sources.tables import (
     read_bar_messages,
     read_history_lines,
     read_price_bars,
-    read_table,
-    spread_small_scan,
     table_path,
 )
 
@@ -19,7 +17,5 @@ __all__ = [
     "read_history_lines",
     "read_message_stream",
     "read_price_bars",
-    "read_table",
-    "spread_small_scan",
     "table_path",
 ]

@@ -11,11 +11,6 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A table stored as `<base>/<name>.parquet` (a file or a folder)."""
-    return spark.read.parquet(table_path(base, name))
-
-
 def read_price_bars(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(BAR_SCHEMA).parquet(table_path(base, "price_bars"))
 
@@ -24,23 +19,5 @@ def read_bar_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "bar_messages"))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    task slots.
-
-    Parquet splits no finer than a row group, so a small file of heavy rows
-    (JSON payloads to parse) can leave most cores idle; a large input already
-    yields many more partitions than slots and is returned unchanged, with no
-    shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 def read_history_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(HISTORY_LINE_SCHEMA).parquet(table_path(base, "history_lines"))

@@ -8,10 +8,8 @@ The transforms are the batch operators; only the plumbing differs:
 * file sinks are exactly-once through their own commit log;
 * `foreachBatch` writes go to `<folder>/batch_id=<b>` with overwrite, so a
   batch replayed after a failure rewrites its own output and nothing else;
-* redelivered messages are dropped by streaming deduplication whose state
-  is bounded by a watermark on publish time (a copy arrives with the same
-  publish time as the original, so a copy older than the watermark is late
-  and dropped too);
+* redelivered messages are dropped by a ledger of the ids already seen, so a
+  message counts once however late it or its copies arrive;
 * window returns use an event-time watermark on the payload time and are
   emitted once, in append mode, when the watermark passes the window end.
 
@@ -25,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +34,10 @@ from tickstats.operators.stats import merge_states, moment_state, running_from_s
 from tickstats.schemas import NUMBER_FIELDS, PRICE_FIELDS, TICK_COLUMNS
 from tickstats.sinks import points as P
 from tickstats.sources.messages import decoded_messages
-from tickstats.session import configure
 from tickstats.streaming.state import MomentStore
 
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
 WATERMARK = "30 minutes"
-DEDUPE_DELAY = "1 hour"
 
 Sender = Callable[[list[str]], None]
 
@@ -63,18 +60,35 @@ def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set(key, previous)
 
 
-def _start(spark: SparkSession, writer, trigger: dict, checkpoint: str, name: str | None = None):
-    configure(spark)
+def _start(writer, trigger: dict, checkpoint: str, name: str | None = None):
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
     return writer.start()
 
 
-def deduplicated(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered copies (same message_id and publish_time).  State is
-    kept for `delay` of publish time."""
-    return messages.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
+def first_deliveries(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The messages of a batch that no earlier batch held, each once.
+
+    A ledger beside the query's checkpoint keeps the ids seen by publish hour.
+    Copies of a message share its publish time, so only the hours of this
+    batch are read, however old they are: no message counts as too late, and
+    no state grows in memory.  Ids of this and later batches are ignored, so a
+    replayed batch gives the same rows.
+    """
+    ledger = f"{checkpoint}/delivered"
+    batch = batch.dropDuplicates(["message_id"]).withColumn("hour", F.date_format("publish_time", "yyyyMMddHH"))
+    hours = [row.hour for row in batch.select("hour").distinct().collect()]
+    ids = batch.select("message_id", "hour", F.lit(batch_id).alias("batch_id"))
+    try:
+        reader = batch.sparkSession.read.option("basePath", ledger)
+        seen = reader.parquet(f"{ledger}/hour={{{','.join(hours)}}}").filter(F.col("batch_id") < batch_id)
+        batch = batch.join(seen.select("message_id"), "message_id", "left_anti")
+    except AnalysisException:
+        pass  # none of these hours has been seen before
+    writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hour", "batch_id").parquet(ledger)
+    return batch.drop("hour")
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -94,7 +108,7 @@ def land_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict
     """Append every delivery, decoded to text, to a landing table: one row
     per delivered row, redeliveries included.  Nothing is parsed here."""
     landed = decoded_messages(messages)
-    return _start(messages.sparkSession, landed.writeStream.format("parquet").option("path", out), trigger, checkpoint)
+    return _start(landed.writeStream.format("parquet").option("path", out), trigger, checkpoint)
 
 
 def ingest_ticks(
@@ -108,7 +122,7 @@ def ingest_ticks(
     rejects (value and reason) into a quarantine table."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = ops.classify_messages(batch).persist()
+        classified = ops.classify_messages(first_deliveries(batch, batch_id, checkpoint)).persist()
         try:
             _write_batch(classified.filter(F.col("reason").isNull()).select(*TICK_COLUMNS), ticks_out, batch_id)
             _write_batch(
@@ -119,18 +133,20 @@ def ingest_ticks(
         finally:
             classified.unpersist()
 
-    stream = deduplicated(decoded_messages(messages))
-    return _start(messages.sparkSession, stream.writeStream.foreachBatch(process), trigger, checkpoint)
+    stream = decoded_messages(messages)
+    return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
 
 
 def quarantine_rejects(messages: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
     """Rejected messages with their reason, each message once."""
-    rejects = (
-        ops.classify_messages(deduplicated(decoded_messages(messages)))
-        .filter(F.col("reason").isNotNull())
-        .select("message_id", "value", "reason")
-    )
-    return _start(messages.sparkSession, rejects.writeStream.format("parquet").option("path", out), trigger, checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rejects = ops.classify_messages(batch).filter(F.col("reason").isNotNull())
+        rejects = first_deliveries(rejects, batch_id, checkpoint)
+        _write_batch(rejects.select("message_id", "value", "reason"), out, batch_id)
+
+    stream = decoded_messages(messages)
+    return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
 
 
 # ------------------------------------------------------------------ window returns
@@ -193,10 +209,11 @@ def start_window_returns(
     checkpoint: str,
     trigger: dict = LIVE_TRIGGER,
     watermark: str = WATERMARK,
+    min_ticks: int = 2,
 ) -> StreamingQuery:
     """Continuously append closed-window returns to a table."""
-    returns = window_returns_stream(messages, watermark=watermark)
-    return _start(messages.sparkSession, returns.writeStream.format("parquet").option("path", out).outputMode("append"), trigger, checkpoint)
+    returns = window_returns_stream(messages, watermark=watermark, min_ticks=min_ticks)
+    return _start(returns.writeStream.format("parquet").option("path", out).outputMode("append"), trigger, checkpoint)
 
 
 def _export(points: DataFrame, folder: str, batch_id: int, send: Sender | None) -> None:
@@ -228,7 +245,7 @@ def start_return_points(
         _export(P.return_points(batch), folder, batch_id, send)
 
     returns = window_returns_stream(messages, watermark=watermark)
-    return _start(messages.sparkSession, returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
+    return _start(returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
 
 
 def start_tick_points(
@@ -242,14 +259,12 @@ def start_tick_points(
     message once however often it is redelivered.  No event-time window."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _export(P.tick_points(batch), folder, batch_id, send)
+        valid = ops.classify_messages(batch).filter(F.col("reason").isNull())
+        ticks = first_deliveries(valid, batch_id, checkpoint).select(*TICK_COLUMNS)
+        _export(P.tick_points(ticks), folder, batch_id, send)
 
-    ticks = (
-        ops.classify_messages(deduplicated(decoded_messages(messages)))
-        .filter(F.col("reason").isNull())
-        .select(*TICK_COLUMNS)
-    )
-    return _start(messages.sparkSession, ticks.writeStream.foreachBatch(process), trigger, checkpoint)
+    stream = decoded_messages(messages)
+    return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
 
 
 # ------------------------------------------------------------------ running statistics
@@ -301,85 +316,30 @@ def start_running_stats(
             returns.unpersist()
 
     returns = window_returns_stream(messages, watermark=watermark)
-    return _start(messages.sparkSession, returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
+    return _start(returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
 
 
 # ------------------------------------------------------------------ late ticks
 
 
-def start_late_ticks(
-    messages: DataFrame,
-    folder: str,
-    checkpoint: str,
-    trigger: dict = LIVE_TRIGGER,
-    watermark: str = WATERMARK,
-    size: str = WINDOW_SIZE,
-    slide: str = WINDOW_SLIDE,
-) -> StreamingQuery:
-    """Report, per window, the ticks the window job drops as late.
-
-    The window job's watermark for batch b is the largest payload time of
-    batches before b minus `watermark`; a tick's row for a window is dropped
-    when that window ends at or before the watermark.  This job applies the
-    same rule: it keeps the largest time seen so far as a one-row versioned
-    mark, and writes each late (tick, window) pair with the watermark that
-    dropped it to `<folder>/late`.
-    """
-    spark = messages.sparkSession
-    marks = f"{folder}/marks"
-    delay_us = F.expr(f"INTERVAL {watermark}")
-
-    def latest_mark(batch_id: int):
-        try:
-            df = spark.read.parquet(marks).filter(F.col("version") < batch_id)
-        except Exception:
-            return None
-        row = df.agg(F.max("max_ts").alias("m")).first()
-        return row.m if row else None
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = batch.persist()
-        try:
-            seen = latest_mark(batch_id)
-            if seen is not None:
-                wm = F.lit(seen).cast("timestamp") - delay_us
-                late = (
-                    ticks.select("message_id", "symbol", "ts", F.window("ts", size, slide).alias("w"))
-                    .filter(F.col("w.end") <= wm)
-                    .select(
-                        "symbol",
-                        F.col("w.start").alias("window_start"),
-                        F.col("w.end").alias("window_end"),
-                        "message_id",
-                        "ts",
-                        wm.alias("watermark"),
-                    )
-                )
-            else:
-                late = ticks.limit(0).select(
-                    "symbol",
-                    F.col("ts").alias("window_start"),
-                    F.col("ts").alias("window_end"),
-                    "message_id",
-                    "ts",
-                    F.col("ts").alias("watermark"),
-                )
-            _write_batch(late, f"{folder}/late", batch_id)
-            batch_max = ticks.agg(F.max("ts").alias("m")).first().m
-            newest = max([t for t in (seen, batch_max) if t is not None], default=None)
-            if newest is not None:
-                spark.range(1).select(F.lit(newest).cast("timestamp").alias("max_ts")).write.mode("overwrite").parquet(
-                    f"{marks}/version={batch_id}"
-                )
-        finally:
-            ticks.unpersist()
+def late_ticks(messages: DataFrame, returns: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Ticks that a window job left out as late, per closed window: symbol,
+    window_start, window_end, landed, used and late.
 
-    ticks = (
-        ops.classify_messages(deduplicated(decoded_messages(messages)))
-        .filter(F.col("reason").isNull())
-        .select(*TICK_COLUMNS)
-    )
-    return _start(messages.sparkSession, ticks.writeStream.foreachBatch(process), trigger, checkpoint)
+    `messages` are the stored messages that the job was fed, and `returns`
+    what it wrote with `min_ticks=1`.  The windows up to the last one written
+    are closed; a tick that landed for one of them and was not counted there
+    came after the watermark had passed.
+    """
+    ticks = ops.clean_bars(ops.parse_ticks(messages))
+    landed = ticks.groupBy("symbol", F.window("ts", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("landed"))
+    landed = landed.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "landed")
+    closed = returns.agg(F.max("window_end").alias("closed"))
+    used = returns.select("symbol", "window_start", F.col("n_ticks").alias("used"))
+    compared = landed.join(closed, F.col("window_end") <= F.col("closed")).join(used, ["symbol", "window_start"], "left")
+    used = F.coalesce("used", F.lit(0))
+    late = compared.select("symbol", "window_start", "window_end", "landed", used.alias("used"), (F.col("landed") - used).alias("late"))
+    return late.filter(F.col("late") > 0)
 
 
 def start_pipeline(

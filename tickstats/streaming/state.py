@@ -71,10 +71,6 @@ class MomentStore:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self._state_path(version)).select(*STATE_COLUMNS)
 
-    def read_latest(self) -> DataFrame | None:
-        newest = self._newest_committed()
-        return self.read(newest) if newest is not None else None
-
     def empty(self) -> DataFrame:
         schema = (
             "symbol string, n long, open_n long, open_mean double, open_m2 double, "
