@@ -65,6 +65,24 @@ def chunks(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
         first = last
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by the column `key`, in tables that hold all rows of each key in them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if held and cut == 0 and len(keys) and held[-1].column(key)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        if len(keys):
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs of `values` (run i is starts[i]:starts[i+1]) laid one after another
     in the order `wanted`, and where each begins, with the end of the last."""

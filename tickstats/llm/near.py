@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, with_id
+from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, whole_groups, with_id
 from tickstats.llm.graph import components
 
 SKETCH_BITS = 512
@@ -123,24 +123,6 @@ def sketched(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(sketch, with_id(rows, "size long", "set_key binary", "bits binary", "keys array<long>"))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by key, in tables that hold all rows of each key that they hold."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column("key").to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if held and cut == 0 and len(keys) and held[-1].column("key")[0].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        if len(keys):
-            held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _pairs_within(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of rows with equal keys in sorted keys, by their distance: later rows, earlier rows."""
     earlier, distance = np.arange(len(keys)), 0
@@ -153,31 +135,34 @@ def _pairs_within(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def candidate_pairs(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b, differ) of nodes that share a key and may be alike by their bits,
-    and have different roots. With `closest`, only the closest smaller node for each.
+    and have different roots. With `closest`, one row for each node a in any such pair, with its
+    closest smaller node, or itself if it has none.
 
     `shared` has key, node, size, root and bits. All rows of a key are compared in
     one task, and only pairs that pass leave it."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches, "key"):
             key, node, size, root = (table.column(name).to_numpy() for name in ("key", "node", "size", "root"))
             bits = flat_bytes(table.column("bits").combine_chunks())[0].view(np.uint64).reshape(len(key), -1)
             first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
             mixed = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
             mixed_rows = np.flatnonzero(np.repeat(mixed, np.diff(np.append(first, len(key)))))
             key, node, size, root, bits = key[mixed_rows], node[mixed_rows], size[mixed_rows], root[mixed_rows], bits[mixed_rows]
-            best, partner, found = np.full(len(key), SKETCH_BITS + 1), np.zeros(len(key), np.int64), []
+            best, partner, found = np.full(len(key), SKETCH_BITS + 1), np.arange(len(key)), []
+            touched = np.zeros(len(key), bool)
             for a, b in _pairs_within(key):
                 differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
                 alike = (root[a] != root[b]) & (differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent))
                 a, b, differ = a[alike], b[alike], differ[alike]
                 if closest:
+                    touched[a] = touched[b] = True
                     closer = differ < best[a]
                     best[a[closer]], partner[a[closer]] = differ[closer], b[closer]
                 elif len(a):
                     found.append(np.stack((node[a], node[b], differ)))
             if closest:
-                a = np.flatnonzero(best <= SKETCH_BITS)
+                a = np.flatnonzero(touched)
                 found = [np.stack((node[a], node[partner[a]], best[a]))]
             if found:
                 a, b, differ = np.unique(np.concatenate(found, axis=1), axis=1)
@@ -231,10 +216,10 @@ def near_duplicates(
     shared = parts.withColumn("together", together).filter("together > 1").drop("together")
     shared = stored(shared.join(sets.select("node", "size", "bits"), "node"))
 
-    involved = shared.select("node").distinct().join(sets.select("node", "set_key", "first_id"), "node")
+    closest = candidate_pairs(shared.withColumn("root", F.col("node")), percent, closest=True).checkpoint()
+    involved = closest.select(F.col("a").alias("node")).join(sets.select("node", "set_key", "first_id"), "node")
     full = stored(_full_sets(rows, involved, words))
-    close = verified(candidate_pairs(shared.withColumn("root", F.col("node")), percent, closest=True), full, percent)
-    close = close.checkpoint()
+    close = verified(closest.filter("a != b"), full, percent).checkpoint()
     roots = components(close)
     root = F.coalesce("root", "node").alias("root")
     grouped = shared.join(roots, "node", "left").select("key", "node", "size", root, "bits")

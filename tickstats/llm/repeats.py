@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstats.llm.columns import chunks, flat_bytes, mix, stored
+from tickstats.llm.columns import chunks, flat_bytes, mix, stored, whole_groups
 
 PIECE = 32
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -162,30 +161,21 @@ def _by_suffix_array(slices: DataFrame, length: int, keep_first: bool, block: in
     """Spans of repeated passages in the slices of each hash."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-        for batch in batches:
-            keys = batch.column("hash").to_numpy()
-            for begin, end in zip(*_groups(keys), strict=True):
-                if size > block and keys[begin] != last:
-                    yield _matches(pa.Table.from_batches(held), length, keep_first)
-                    held, size = [], 0
-                part = batch.slice(begin, end - begin)
-                held.append(part)
-                size += pc.sum(pc.binary_length(part.column("bytes"))).as_py()
-                last = keys[begin]
+        held, size = [], 0
+        for table in whole_groups(batches, "hash"):
+            held.append(table)
+            size += table.column("bytes").nbytes
+            if size > block:
+                yield _matches(pa.concat_tables(held), length, keep_first)
+                held, size = [], 0
         if held:
-            yield _matches(pa.Table.from_batches(held), length, keep_first)
+            yield _matches(pa.concat_tables(held), length, keep_first)
 
     rows = slices.select(*_OWNER, "begin", "hash", "bytes").repartition("hash")
     rows = rows.sortWithinPartitions("hash", "doc_id", "row", "begin")
     return rows.mapInArrow(search, T.StructType([*rows.select(*_OWNER, "begin").schema, T.StructField("end", T.LongType())]))
 
 
-def _groups(keys: np.ndarray) -> tuple[list[int], list[int]]:
-    edges = (np.flatnonzero(np.diff(keys)) + 1).tolist()
-    return [0, *edges], [*edges, len(keys)]
-
-
 def _matches(slices: pa.Table, length: int, keep_first: bool) -> pa.RecordBatch:
     data, starts = flat_bytes(slices.column("bytes").combine_chunks())
     row = np.repeat(np.arange(slices.num_rows), np.diff(starts))
