@@ -10,7 +10,6 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 FAN_OUT = 16
 ROWS_PER_BATCH = 2_000
