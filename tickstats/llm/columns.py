@@ -55,7 +55,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def chunks(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+def chunks(column: pa.Array, size: int = 1 << 18) -> Iterator[pa.Array]:
     """The column in slices of about `size` bytes, at least a row each, to bound what is derived per byte."""
     starts = flat_bytes(column)[1]
     first = 0

@@ -95,24 +95,33 @@ def runs_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
 def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each of `starts` whether its `length` bytes of data begin earlier too, and whether later.
 
-    Suffixes are ranked by their first 8, 16, 32 ... bytes up to `length`, and equal
-    ranks keep text order. In that order the nearest smaller position of a suffix that matches over
-    `length` bytes is its left neighbour, if that has the same rank."""
+    Suffixes are ranked by their first 8 bytes. As many neighbouring ranks as fit 64 bits
+    then rank a longer beginning, until it spans `length` bytes. Suffixes of equal rank stand
+    together in that order; all but the smallest position among them have an earlier match."""
     padded = np.concatenate((data, np.zeros(length + 8, np.uint8)))
     rank = np.zeros(len(padded) - 7, np.uint64)
     for i in range(8):
         rank = rank << np.uint64(8) | padded[i : i + len(rank)]
     size = 8
     while size < length:
-        rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-        step = min(size, length - size)
-        rank = rank[:-step] << np.uint64(32) | rank[step:]
-        size += step
-    order = np.argsort(rank[starts], kind="stable")
-    same = np.diff(rank[starts][order]) == 0
+        order = np.argsort(rank)
+        ranked = rank[order]
+        dense = np.zeros(len(rank), np.uint64)
+        dense[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
+        bits = max(1, int(dense[order[-1]]).bit_length())
+        steps = [min(i * size, length - size) for i in range(min(64 // bits, -(-length // size)))]
+        rank = dense[: len(dense) - steps[-1]]
+        for step in steps[1:]:
+            rank = rank << np.uint64(bits) | dense[step : step + len(rank)]
+        size += steps[-1]
+    rank = rank[starts]
+    order = np.argsort(rank)
+    groups = np.flatnonzero(np.diff(rank[order], prepend=rank[order[:1]] + np.uint64(1)))
+    sizes = np.diff(np.append(groups, len(order)))
     earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[order[1:][same]] = True
-    later[order[:-1][same]] = True
+    if len(starts):
+        earlier[order] = order != np.repeat(np.minimum.reduceat(order, groups), sizes)
+        later[order] = order != np.repeat(np.maximum.reduceat(order, groups), sizes)
     return earlier, later
 
 
@@ -251,7 +260,7 @@ def remove_repeats(
     text_column: str = "text",
     length: int = 200,
     keep_first: bool = True,
-    block: int = 4 << 20,
+    block: int = 1 << 20,
     crowded: int = 5_000,
 ) -> DataFrame:
     """`docs` with `kept` (the UTF-8 bytes of the text that stay), `n_bytes`, `n_removed` and
