@@ -34,7 +34,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """`rows` written to the shared folder and read again: lineage ends here as with a
     checkpoint, but Parquet takes a fraction of the space."""
     folder = shared_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
