@@ -27,6 +27,7 @@ from tickstats.operators.returns import (
     window_fold,
     window_returns,
 )
+from tickstats.operators.rollups import market_beta, rollup_bars
 from tickstats.operators.sequence import with_previous
 from tickstats.operators.stats import (
     daily_return_stats,
@@ -56,6 +57,7 @@ __all__ = [
     "history_scan",
     "history_seed",
     "latest_stats",
+    "market_beta",
     "merge_states",
     "moment_state",
     "newest_first",
@@ -65,6 +67,7 @@ __all__ = [
     "return_shape",
     "return_stats",
     "rewindow_returns",
+    "rollup_bars",
     "running_from_state",
     "running_stats",
     "split_history",

@@ -121,6 +121,16 @@ def bar_gaps(spark: SparkSession, base: str) -> DataFrame:
     return ops.bar_gaps(bars(spark, base))
 
 
+def rollup_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Minute, hour and day bars per symbol."""
+    return ops.rollup_bars(bars(spark, base))
+
+
+def market_beta(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, how its daily returns move with the mean of all symbols."""
+    return ops.market_beta(bars(spark, base))
+
+
 def tick_returns(spark: SparkSession, base: str) -> DataFrame:
     """Bar-to-bar returns per symbol."""
     return ops.tick_returns(bars(spark, base))
