@@ -118,6 +118,16 @@ def test_repeats_match_brute_force(spark, length, keep_first, crowded):
     assert {r.doc_id: bytes(r.kept) for r in rows.collect()} == repeats_by_brute_force(texts, length, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeats_inside_one_text_at_any_distance(spark, keep_first):
+    pick, length = random.Random(7), 64
+    # Among the periods is the number of pieces in a passage, length - PIECE + 1.
+    periods = range(length - repeats.PIECE - 2, length - repeats.PIECE + 5)
+    texts = ["".join(pick.choices("abcdefgh", k=period)) * 4 for period in periods]
+    rows = repeats.remove_repeats(frame(spark, texts), length=length, keep_first=keep_first)
+    assert {r.doc_id: bytes(r.kept) for r in rows.collect()} == repeats_by_brute_force(texts, length, keep_first)
+
+
 def test_empty_tables_stay_empty(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert near.near_duplicates(docs).count() == 0

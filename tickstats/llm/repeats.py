@@ -87,9 +87,11 @@ def runs_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
     sizes = np.diff(np.append(begins, len(smallest)))
     place = np.arange(len(smallest)) - np.repeat(begins, sizes)
     content = mix(np.add.reduceat(passages * (mix(place + 1) | np.uint64(1)), begins) + sizes.astype(np.uint64))
+    # A run of more than `width` passages holds two such places, even if no single passage does.
+    inner = np.logical_or.reduceat(marked, begins) | (sizes > width)
     own = inside[begins]
     at = begins[own]
-    return row[at], at - starts[row[at]], sizes[own], smallest[at], content[own], np.logical_or.reduceat(marked, begins)[own]
+    return row[at], at - starts[row[at]], sizes[own], smallest[at], content[own], inner[own]
 
 
 def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
