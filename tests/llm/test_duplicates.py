@@ -80,8 +80,8 @@ def near_by_brute_force(texts, words, percent):
     return {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_near_groups_lose_no_link(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 2048), (5, 80, 2048), (3, 90, 2), (5, 80, 3)])
+def test_near_groups_lose_no_link(spark, words, percent, block):
     pick, texts = random.Random(5), [None, "", " \n", "one", "One", "two words", "tiny"]
     for size in (4, 9, 10, 11, 30, 60, 150, 400):
         base = [str(pick.randint(0, 10**6)) for _ in range(size)]
@@ -90,10 +90,22 @@ def test_near_groups_lose_no_link(spark, words, percent):
             for _ in range(edits):
                 text[pick.randrange(size)] = "edit" + str(pick.randint(0, 99))
             texts.append(" ".join(text))
-    rows = near.near_duplicates(frame(spark, texts), words=words, percent=percent).collect()
+    rows = near.near_duplicates(frame(spark, texts), words=words, percent=percent, block=block).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == near_by_brute_force(texts, words, percent)
 
 
+def test_no_task_compares_all_texts_that_share_a_part(spark):
+    # 3,000 sets share one key: 1,000 have the root 0, all others have none but themselves.
+    rows = spark.range(3000).selectExpr("7L key", "3000L together", "xxhash64(id) rank", "id node", "9L size", "if(id < 1000, 0, id) root", "X'00' bits")
+    for dealt in (near.dealt_to_pivots(rows, 100), near.dealt_across_roots(rows, 100)):
+        assert dealt.groupBy("group").count().agg(F.max("count")).first()[0] < 400
+    groups = defaultdict(list)
+    for row in dealt.select("group", "node", "root").collect():
+        groups[row.group].append((row.node, row.root))
+    met = {(a, b) for group in groups.values() for a, of in group for b, other in group if a < b and of != other}
+    assert len(met) == 3000 * 2999 // 2 - 1000 * 999 // 2
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (5, 5)], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(100, 99)}

@@ -16,13 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, whole_groups, with_id
 from tickstats.llm.graph import components
 
 SKETCH_BITS = 512
+#: How many sets of a crowded key all others are first compared with.
+PIVOTS = 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -123,37 +125,81 @@ def sketched(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(sketch, with_id(rows, "size long", "set_key binary", "bits binary", "keys array<long>"))
 
 
-def _pairs_within(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows with equal keys in sorted keys, by their distance: later rows, earlier rows."""
-    earlier, distance = np.arange(len(keys)), 0
+def _pairs_within(groups: np.ndarray, leads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows with equal groups in sorted groups whose earlier row leads, by their
+    distance: later rows, earlier rows."""
+    earlier, distance = np.flatnonzero(leads), 0
     while len(earlier):
         distance += 1
-        earlier = earlier[earlier < len(keys) - distance]
-        earlier = earlier[keys[earlier] == keys[earlier + distance]]
+        earlier = earlier[earlier < len(groups) - distance]
+        earlier = earlier[groups[earlier] == groups[earlier + distance]]
         yield earlier + distance, earlier
 
 
-def candidate_pairs(shared: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs (a, b, differ) of nodes that share a key and may be alike by their bits,
-    and have different roots. With `closest`, one row for each node a in any such pair, with its
-    closest smaller node, or itself if it has none.
-
-    `shared` has key, node, size, root and bits. All rows of a key are compared in
-    one task, and only pairs that pass leave it."""
+def _part(row: Column, rows: Column, block: int) -> Column:
+    """Deals `rows` rows into parts of about `block`."""
+    return F.pmod(F.xxhash64(row, F.lit(1)), F.ceil(rows / block))
+
+
+def dealt_to_pivots(shared: DataFrame, block: int) -> DataFrame:
+    """group, leads, rank, node, size, root and bits: rows of one group are to be compared with those before
+    them (by rank) that lead.
+
+    A key of up to `block` rows is a group in which all lead. More rows are dealt into
+    several groups, each with the same few pivots, which alone lead. As pivots have the lowest ranks
+    of their key, sets that are all alike end up linked to one."""
+    crowded = F.col("together") > block
+    pivot = (F.col("rank") / 2.0**64 + 0.5) * F.col("together") < PIVOTS
+    everywhere = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("together") / block) - 1)
+    parts = F.when(crowded & pivot, everywhere).otherwise(F.array(_part(F.col("node"), F.col("together"), block)))
+    rows = shared.withColumn("leads", ~crowded | pivot).withColumn("part", F.explode(parts))
+    return rows.select(F.xxhash64("key", "part").alias("group"), "leads", "rank", "node", "size", F.col("node").alias("root"), "bits")
+
+
+def dealt_across_roots(shared: DataFrame, block: int) -> DataFrame:
+    """The same columns, in groups that bring together any two rows of a key with different roots.
+
+    Crowded keys are cut into blocks, and each pair of blocks is a group. Roots with more than `block`
+    rows have blocks of their own, which are never paired with each other."""
+    columns = [F.lit(True).alias("leads"), "rank", "node", "size", "root", "bits"]
+    few = shared.filter(F.col("together") <= block).select(F.xxhash64("key", F.lit(0)).alias("group"), *columns)
+    many = shared.filter(F.col("together") > block)
+    large = many.groupBy("key", "root").agg(F.count("*").alias("alike")).filter(F.col("alike") > block)
+    many = many.join(F.broadcast(large), ["key", "root"], "left")
+    own = F.when(F.col("alike").isNotNull(), F.col("root"))
+    part = F.coalesce(_part(F.col("node"), F.col("alike"), block), _part(F.col("root"), F.col("together"), block))
+    many = many.withColumn("own", own).withColumn("block", F.xxhash64("own", F.lit(0), part))
+    blocks = many.select("key", "block", "own").distinct()
+    others = blocks.select("key", F.col("block").alias("other"), F.col("own").alias("others"))
+    apart = F.col("own").isNull() | F.col("others").isNull() | (F.col("own") != F.col("others"))
+    pairs = blocks.join(others, "key").filter((F.col("block") <= F.col("other")) & apart)
+    both = F.explode(F.array_distinct(F.array("block", "other"))).alias("block")
+    pairs = pairs.select("key", F.xxhash64("key", "block", "other").alias("group"), both)
+    return few.union(many.join(pairs, ["key", "block"]).select("group", *columns))
+
+
+def candidate_pairs(dealt: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (a, b) of nodes in one group of `dealt` that may be alike by their bits, and have
+    different roots. With `closest`, one row for each node a that may be in such a pair, with its
+    closest node of lower rank, or itself if it has none. Only pairs that pass leave a task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            key, node, size, root = (table.column(name).to_numpy() for name in ("key", "node", "size", "root"))
-            bits = flat_bytes(table.column("bits").combine_chunks())[0].view(np.uint64).reshape(len(key), -1)
-            first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        for table in whole_groups(batches, "group"):
+            group, node, size, root = (table.column(name).to_numpy() for name in ("group", "node", "size", "root"))
+            leads = table.column("leads").to_numpy()
+            bits = flat_bytes(table.column("bits").combine_chunks())[0].view(np.uint64).reshape(len(group), -1)
+            first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
             mixed = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
-            mixed_rows = np.flatnonzero(np.repeat(mixed, np.diff(np.append(first, len(key)))))
-            key, node, size, root, bits = key[mixed_rows], node[mixed_rows], size[mixed_rows], root[mixed_rows], bits[mixed_rows]
-            best, partner, found = np.full(len(key), SKETCH_BITS + 1), np.arange(len(key)), []
-            touched = np.zeros(len(key), bool)
-            for a, b in _pairs_within(key):
+            rows = np.flatnonzero(np.repeat(mixed, np.diff(np.append(first, len(group)))))
+            group, node, size, root, leads, bits = group[rows], node[rows], size[rows], root[rows], leads[rows], bits[rows]
+            best, partner, found = np.full(len(group), SKETCH_BITS + 1), np.arange(len(group)), []
+            # Rows that don't lead aren't compared with each other here, so any of them may have a pair.
+            touched = ~leads
+            for a, b in _pairs_within(group, leads):
+                apart = root[a] != root[b]
+                a, b = a[apart], b[apart]
                 differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-                alike = (root[a] != root[b]) & (differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent))
+                alike = differ * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
                 a, b, differ = a[alike], b[alike], differ[alike]
                 if closest:
                     touched[a] = touched[b] = True
@@ -168,8 +214,7 @@ def candidate_pairs(shared: DataFrame, percent: int, closest: bool) -> DataFrame
                 a, b, differ = np.unique(np.concatenate(found, axis=1), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(differ)], ["a", "b", "differ"])
 
-    dealt = shared.select("key", "node", "size", "root", "bits").repartition("key").sortWithinPartitions("key", "node")
-    pairs = dealt.mapInArrow(compare, "a long, b long, differ long")
+    pairs = dealt.repartition("group").sortWithinPartitions("group", "rank").mapInArrow(compare, "a long, b long, differ long")
     if closest:
         return pairs.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("best")).select("a", "best.b")
     return pairs.select("a", "b").distinct()
@@ -193,14 +238,20 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    percent: int = 80,
+    block: int = 2048,
 ) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id reachable by links) of each document.
 
     Texts link if their sets of `words`-word shingles have a Jaccard likeness of `percent` or
     more. Texts without words link with nothing. Equal sets are compared once, however many
     copies there are. Large groups are first joined through each text's closest match; after that, only
-    pairs across groups are verified, so no link is lost and no group is spelt out.
+    pairs across groups are verified, so no link is lost and no group is spelt out. Where more than
+    `block` texts share a part, blocks of about that many are compared in separate tasks.
 
     Rows that repeat an id are separate texts with that id; null ids only name a component that has
     no other. An empty table gives no rows. Needs a checkpoint folder."""
@@ -213,17 +264,17 @@ def near_duplicates(
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     parts = sets.select(F.explode("keys").alias("key"), "node")
     together = F.count("*").over(Window.partitionBy("key"))
-    shared = parts.withColumn("together", together).filter("together > 1").drop("together")
-    shared = stored(shared.join(sets.select("node", "size", "bits"), "node"))
+    shared = parts.withColumn("together", together).filter("together > 1")
+    shared = stored(shared.join(sets.select("node", "size", "bits"), "node")).withColumn("rank", F.xxhash64("node"))
 
-    closest = candidate_pairs(shared.withColumn("root", F.col("node")), percent, closest=True).checkpoint()
+    closest = candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True).checkpoint()
     involved = closest.select(F.col("a").alias("node")).join(sets.select("node", "set_key", "first_id"), "node")
     full = stored(_full_sets(rows, involved, words))
     close = verified(closest.filter("a != b"), full, percent).checkpoint()
     roots = components(close)
     root = F.coalesce("root", "node").alias("root")
-    grouped = shared.join(roots, "node", "left").select("key", "node", "size", root, "bits")
-    rest = verified(candidate_pairs(grouped, percent, closest=False), full, percent)
+    grouped = shared.join(roots, "node", "left").select("key", "together", "rank", "node", "size", root, "bits")
+    rest = verified(candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False), full, percent)
     roots = components(close.union(rest))
 
     named = sets.select("node", "set_key", "first_id").join(roots, "node", "left").select("set_key", "first_id", root)
