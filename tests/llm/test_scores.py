@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickstats.llm import fingerprints, quality, toxicity, urls, warc
 
@@ -72,6 +73,14 @@ def test_fingerprints_compare_texts(spark):
     assert prints[3] == prints[4] != prints[5]
 
 
+def test_fingerprints_compare_texts_without_spaces(spark):
+    letters = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    rows = spark.createDataFrame([(letters, letters[:30] + "0123456789" * 3)], "a string, b string")
+    for name in ("a", "b"):
+        rows = fingerprints.with_fingerprint(rows, F.col(name), f"{name}_hashes")
+    assert 0.1 < rows.select(fingerprints.likeness(F.col("a_hashes"), F.col("b_hashes"))).first()[0] < 0.6
+
+
 @pytest.mark.parametrize("buckets", [1, 4, 50])
 def test_next_row_by_falling_id(spark, buckets):
     ids = random.Random(1).sample(range(-500, 500), 60)

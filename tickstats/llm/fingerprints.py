@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers, in DataFrame functions only.
 
-A run of three words is a syncmer if the smallest word hash in it is that of its first
-or last word. Whether a run is chosen depends on nothing around it, so texts that share
+A run of ten characters holds three pieces of eight. It is a syncmer if the smallest hash of a piece
+is that of its first or last one. Whether a run is chosen depends on nothing around it, so texts that share
 a passage choose the same runs there. A fingerprint keeps the smallest hashes of the chosen
 runs, which estimates the Jaccard likeness of two texts' runs."""
 
@@ -15,27 +15,33 @@ from tickstats.llm.columns import id_and_text
 KEPT = 64
 
 
-def word_hashes(text: Column) -> Column:
-    """A hash per word; words end at white space, and case counts."""
-    return F.transform(F.split(F.translate(text, "\n\t\r\f\x0b", "     "), " "), lambda word: F.xxhash64(word))
+def with_pieces(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Adds `name`, a hash for each 8 neighbouring characters of `text`, by their start. White space
+    characters are alike, and case counts. A shorter text is one piece."""
+    rows = rows.withColumn(name, F.split(F.translate(text, "\n\t\r\f\x0b", "     "), ""))
+    for size in (1, 2, 4):
+        pieces = F.col(name)
+        # Each step reads the column of the one before, so hashes double their reach.
+        joined = F.transform(pieces, lambda piece, i: F.xxhash64(piece, F.get(pieces, i + size)))
+        rows = rows.withColumn(name, joined)
+    return rows.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - 7, F.lit(1))))
 
 
-def syncmers(words: Column, kept: int = KEPT) -> Column:
-    """The `kept` smallest hashes of the closed syncmers among runs of three `words`
+def syncmers(pieces: Column, kept: int = KEPT) -> Column:
+    """The `kept` smallest hashes of the closed syncmers among runs of three `pieces`
     (a column of hashes). Shorter texts are one run."""
 
     def chosen(first: Column, i: Column) -> Column:
-        middle, last = F.get(words, i + 1), F.get(words, i + 2)
+        middle, last = F.get(pieces, i + 1), F.get(pieces, i + 2)
         at_edge = ~((middle < first) & (middle < last))
         return F.when(F.when(last.isNull(), i == 0).otherwise(at_edge), F.xxhash64(first, middle, last))
 
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(F.transform(words, chosen)))), 1, kept)
+    return F.slice(F.sort_array(F.array_distinct(F.array_compact(F.transform(pieces, chosen)))), 1, kept)
 
 
 def with_fingerprint(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Adds `name`, the sorted hashes of `text`. Equal texts have equal fingerprints."""
-    hashed = rows.withColumn("_words", word_hashes(text))
-    return hashed.withColumn(name, syncmers(F.col("_words"))).drop("_words")
+    return with_pieces(rows, text, "_pieces").withColumn(name, syncmers(F.col("_pieces"))).drop("_pieces")
 
 
 def as_string(hashes: Column) -> Column:
