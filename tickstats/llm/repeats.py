@@ -1,9 +1,8 @@
 """Removes passages that repeat anywhere in a table of texts, byte for byte.
 
 A passage is any string of `length` bytes. Whether it starts elsewhere is read from a suffix array:
-in suffix order equal beginnings stand together, and the nearest smaller text
-positions on either side give the longest earlier match of each suffix (the longest
-previous factor). One array can't hold a large table, so texts are first cut into runs
+in suffix order equal beginnings stand together, and all but the smallest text position
+among them have an earlier match. One array can't hold a large table, so texts are first cut into runs
 of neighbouring passages with the same smallest piece hash. Equal passages have equal smallest
 hashes, so only runs with one hash need a common array:
 
