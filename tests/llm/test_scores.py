@@ -59,6 +59,8 @@ def test_grammar_weighs_clauses():
     assert weigh("She wrote fool") == 1.56
     assert weigh("I will kill you") == 4.0
     assert weigh("Time to kill. You see") == 0
+    assert weigh("Kill or destroy") == weigh("He hurt his knee") == 0
+    assert weigh("They kill or destroy you") == 4.0
 
 
 def test_fingerprints_compare_texts(spark):

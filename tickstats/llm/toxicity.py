@@ -87,13 +87,13 @@ AIMED = Transducer(
     "nobody",
     {("nobody", "target"): ("someone", "other", 1.0), ("someone", "insult"): ("someone", "insult", 1.3)},
 )
-#: A threat is written as an insult once a target is named, before or after it.
+#: A threat is written where its target follows; without one it is like any other word.
 THREATENED = Transducer(
     "calm",
     {
-        ("calm", "target"): ("named", "target", 1.0),
         ("calm", "threat"): ("verb", "other", 1.0),
-        ("verb", "target"): ("named", "threat", 1.0),
+        ("verb", "threat"): ("verb", "other", 1.0),
+        ("verb", "target"): ("calm", "threat", 1.0),
     },
 )
 GRAMMAR = THREATENED.then(DENIED).then(REPORTED).then(AIMED)
