@@ -94,6 +94,12 @@ def test_near_groups_lose_no_link(spark, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == near_by_brute_force(texts, words, percent)
 
 
+@pytest.mark.parametrize("percent", [30, 60, 80, 90])
+def test_sizes_that_can_be_alike_share_a_band(percent):
+    for size in range(1, 200):
+        assert set(near.bands_of(size, percent)) & set(near.bands_of(size * 100 // percent, percent))
+
+
 def test_no_task_compares_all_texts_that_share_a_part(spark):
     # 3,000 sets share one key: 1,000 have the root 0, all others have none but themselves.
     rows = spark.range(3000).selectExpr("7L key", "3000L together", "xxhash64(id) rank", "id node", "9L size", "if(id < 1000, 0, id) root", "X'00' bits")

@@ -71,11 +71,14 @@ def band(number: int, percent: int) -> tuple[int, int, int]:
 
 @lru_cache(maxsize=65536)
 def bands_of(size: int, percent: int) -> tuple[int, ...]:
-    """The band of a size, and the next if sets alike enough can lie there."""
+    """The band of a size, and all later ones in which larger sets can be alike enough."""
     number = 0
     while band(number, percent)[1] <= size:
         number += 1
-    return (number, number + 1) if size * 100 // percent >= band(number, percent)[1] else (number,)
+    last = number
+    while band(last, percent)[1] <= size * 100 // percent:
+        last += 1
+    return tuple(range(number, last + 1))
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
