@@ -3,13 +3,14 @@ and the folder that holds the tables, and returns the full result."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm import bpe, exact, fingerprints, near, packing, quality, repeats, toxicity, urls, warc
-from tickstats.llm.columns import id_and_text, shared_folder
+from tickstats.llm import bpe, codebooks, exact, fingerprints, language, near, packing, quality, repeats, toxicity, urls, warc
+from tickstats.llm.columns import id_and_text, shared_folder, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -130,3 +131,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(docs, keep_first=False).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = codebooks.compress_vectors(table(spark, folder, "embeddings"), positions=16, entries=64, rounds=2)
+    codes = stored(codes)
+    of_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of the documents is held out from learning."""
+    docs, held_out = table(spark, folder, "documents"), _fold(5) == 0
+    told = language.tell_languages(docs, language.learn_languages(docs, usable=~held_out))
+    return told.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
