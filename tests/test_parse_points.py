@@ -202,3 +202,12 @@ def test_only_one_whole_json_object_is_a_message(spark):
     messages = spark.createDataFrame(list(enumerate([good, f" {good}\n", *bad])), "message_id long, value string")
     reasons = {r.message_id: r.reason for r in ops.classify_messages(messages).collect()}
     assert reasons == {i: None if i < 2 else "malformed_json" for i in range(len(bad) + 2)}
+
+
+def test_text_after_an_object_cannot_pass_for_its_end(spark):
+    from tickstats.operators import classify_messages
+
+    good = '{"symbol":"A","timestamp":"2026-03-06 14:30:00"}'
+    values = [good, good + ',{"_end":"1"}]', good + "]", good + ",{}", good + " x"]
+    rows = classify_messages(spark.createDataFrame(list(enumerate(values)), "message_id long, value string")).collect()
+    assert [r.reason for r in sorted(rows)] == [None] + ["malformed_json"] * 4

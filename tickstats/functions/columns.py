@@ -54,12 +54,16 @@ def safe_divisor(c: Column | str) -> Column:
     return F.nullif(c, F.lit(0.0))
 
 
+def decimal_text(text: Column | str) -> Column:
+    """The value of text that matches DECIMAL_PATTERN, infinite where it is too large; NULL for other text."""
+    text = col(text)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def decimal_text_to_double(text: Column | str) -> Column:
     """Parse a decimal number held as text; NULL unless it matches
     DECIMAL_PATTERN and has a finite value."""
-    text = col(text)
-    parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return finite_or_null(parsed)
+    return finite_or_null(decimal_text(text))
 
 
 def bar_order_key(ts: str = "ts", tag: str = "id", tie: str = "bar_id") -> Column:

@@ -23,10 +23,12 @@ The first reason that applies wins.  Absent, null or empty numbers become
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.functions.columns import decimal_text_to_double
+from tickstats.functions.columns import decimal_text, finite_or_null
 from tickstats.schemas import NUMBER_FIELDS, TICK_COLUMNS
 
 REASONS = ("malformed_json", "missing_symbol", "bad_timestamp", "bad_number")
@@ -45,7 +47,8 @@ def _utc_timestamp(text: Column) -> Column:
     )
 
 
-_END = "_end"
+# Nobody who writes a payload can know the name of this run's end mark.
+_END = f"_end_{uuid.uuid4().hex}"
 
 
 def _payload_schema(keys: list[str]) -> str:
@@ -101,10 +104,18 @@ def classify_messages(
         *[F.col(f"_p.{k}").alias(f"_t_{k}") for k in keys if k != "symbol"],
     )
 
+    # A projection of its own, so that each text is matched once, however often its number is used.
+    texts = [c for c in looked_up.columns if c not in {f"_t_{k}" for k in NUMBER_FIELDS}]
+    empty = lambda text: text.isNull() | (text == "")
+    looked_up = looked_up.select(
+        *texts,
+        *[empty(F.col(f"_t_{k}")).alias(f"_missing_{k}") for k in NUMBER_FIELDS],
+        *[decimal_text(F.col(f"_t_{k}")).alias(f"_n_{k}") for k in NUMBER_FIELDS],
+    )
+
     def number(k: str) -> tuple[Column, Column]:
-        text = F.col(f"_t_{k}")
-        is_missing = text.isNull() | (text == "")
-        parsed_value = decimal_text_to_double(text)
+        is_missing = F.col(f"_missing_{k}")
+        parsed_value = finite_or_null(f"_n_{k}")
         value = F.when(is_missing, F.lit(missing).cast("double")).otherwise(parsed_value)
         return value, is_missing | parsed_value.isNotNull()
 
@@ -128,7 +139,8 @@ def classify_messages(
         .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    reasoned = valued.withColumn("reason", reason)
+    # A generator again, so that a filter on the reason doesn't repeat the rules below it.
+    reasoned = valued.withColumn("reason", F.explode(F.array(reason)))
     valid = F.col("reason").isNull()
     return reasoned.select(
         *passthrough,
