@@ -22,9 +22,6 @@ from pyspark.sql.window import WindowSpec
 
 from tickstats.functions.columns import safe_divisor
 
-#: Relative difference up to which means of constant columns are the same value.
-EQUAL_MEANS = 1e-13
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -52,27 +49,30 @@ class Moments:
         )
 
 
+def _exact(n: Column, mean: Column, variance: Column, low: Column, high: Column) -> Moments:
+    """Moments from an engine's averages. Where all values are equal, rounding must not
+    shift the mean or add spread, or a ratio to the deviation explodes."""
+    constant = low == high
+    m2 = F.when(constant, F.lit(0.0)).otherwise(variance * n)
+    return Moments(n, F.when(constant, low).otherwise(mean), F.coalesce(m2, F.lit(0.0)))
+
+
 def aggregate(value: Column | str) -> Moments:
     """Aggregate expressions over the non-NULL values of a column."""
     v = F.col(value) if isinstance(value, str) else value
-    n = F.count(v)
-    return Moments(n, F.avg(v), F.coalesce(F.var_pop(v) * n, F.lit(0.0)))
+    return _exact(F.count(v), F.avg(v), F.var_pop(v), F.min(v), F.max(v))
 
 
 def running(value: Column | str, window: WindowSpec) -> Moments:
     """The same aggregates evaluated over a window frame."""
     v = F.col(value) if isinstance(value, str) else value
-    n = F.count(v).over(window)
-    return Moments(n, F.avg(v).over(window), F.coalesce(F.var_pop(v).over(window) * n, F.lit(0.0)))
+    return _exact(*[f(v).over(window) for f in (F.count, F.avg, F.var_pop, F.min, F.max)])
 
 
 def merge(a: Moments, b: Moments) -> Moments:
     """Chan's pairwise merge of two summaries; either may be empty."""
     n = a.n + b.n
     d = b.mean - a.mean
-    # Summaries of one and the same value have means that differ by rounding
-    # at most; that difference is no spread.
-    d = F.when((a.m2 == 0) & (b.m2 == 0) & (F.abs(d) <= EQUAL_MEANS * F.abs(a.mean)), F.lit(0.0)).otherwise(d)
     na, nb, nt = a.n.cast("double"), b.n.cast("double"), n.cast("double")
     mean = F.when(a.n == 0, b.mean).when(b.n == 0, a.mean).otherwise(a.mean + d * nb / safe_divisor(nt))
     m2 = (
