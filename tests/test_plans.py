@@ -47,3 +47,9 @@ def test_payloads_are_parsed_once(spark):
     messages = spark.createDataFrame([(1, "{}")], "message_id long, value string")
     plan = parse_ticks(messages)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+    assert 0 < plan.count("RLIKE") <= 10
+
+
+def test_window_returns_shuffle_bars_once(spark, data_dir):
+    plan = physical_plan(batch.window_returns(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Exchange") == 1

@@ -207,13 +207,23 @@ def test_a_replayed_batch_gives_the_same_messages(spark, scratch):
 
 
 def test_equal_returns_have_no_spread(spark, scratch):
+    # Another number of windows every day, so that averages of the days round differently.
     history = spark.createDataFrame([("A", 0.1, 0.1)] * 3, "symbol string, open_return double, close_return double")
-    ends = [T0 + dt.timedelta(days=day, seconds=s) for day in range(3) for s in (0, 15, 30)]
-    live = spark.createDataFrame(
-        [("A", end, 0.1, 0.1) for end in ends], "symbol string, window_end timestamp, open_return double, close_return double"
-    )
-    for row in ops.running_stats(history, live).collect():
-        assert (row.std_open_return, row.volatility_open) == (0.0, None)
+    ends = [T0 + dt.timedelta(days=day, seconds=15 * i) for day, count in enumerate((3, 2, 7, 1, 6)) for i in range(count)]
+    schema = "symbol string, window_end timestamp, open_return double, close_return double"
+    live = spark.createDataFrame([(symbol, end, 0.1, 0.1) for end in ends for symbol in ("A", "B")], schema)
+    rows = ops.running_stats(history, live).collect()
+    store = MomentStore(spark, f"{scratch}/store")
+    store.seed(history)
+    for number in range(5):  # and as a stream computes them, a day per batch
+        part = live.filter(F.dayofyear("window_end") == F.dayofyear(F.lit(T0)) + number)
+        rows += ops.running_from_state(store.state_before(number), part).collect()
+        store.upsert(number, part)
+    assert len(rows) == 4 * len(ends)
+    alone = {("B", ends[0])}
+    for row in rows:
+        assert (row.std_open_return, row.volatility_open) == (None if (row.symbol, row.window_end) in alone else 0.0, None)
+    assert ops.latest_stats(history, live).select("std_close_return", "volatility_close").distinct().collect() == [(0.0, None)]
 
 
 def test_preview_prints_batches(spark, scratch):

@@ -21,6 +21,7 @@ from tickstats.operators.quality import bar_gaps, feed_quality, history_coverage
 from tickstats.operators.returns import (
     clean_bars,
     derive_history,
+    restated_returns,
     rewindow_returns,
     tick_returns,
     tumbling_returns,
@@ -35,10 +36,13 @@ from tickstats.operators.stats import (
     latest_stats,
     merge_states,
     moment_state,
+    return_alerts,
     return_shape,
     return_stats,
     running_from_state,
+    running_shape,
     running_stats,
+    shape_state,
 )
 
 __all__ = [
@@ -64,12 +68,16 @@ __all__ = [
     "parse_ticks",
     "reject_counts",
     "rejected_messages",
+    "restated_returns",
+    "return_alerts",
     "return_shape",
     "return_stats",
     "rewindow_returns",
     "rollup_bars",
     "running_from_state",
+    "running_shape",
     "running_stats",
+    "shape_state",
     "split_history",
     "tick_returns",
     "tumbling_returns",

@@ -9,7 +9,9 @@ values count as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import (
@@ -26,9 +28,9 @@ WINDOW_SIZE = "15 seconds"
 WINDOW_SLIDE = "10 seconds"
 
 
-def clean_bars(bars: DataFrame) -> DataFrame:
+def clean_bars(bars: DataFrame, *more: str) -> DataFrame:
     """bar_id, symbol, ts, id and the five numbers with NaN and +-Infinity as
-    NULL.  Works for ticks too: a `message_id` column stands in for bar_id."""
+    NULL, and the columns named by `more`.  Works for ticks too: a `message_id` column stands in for bar_id."""
     if "bar_id" not in bars.columns and "message_id" in bars.columns:
         bars = bars.withColumnRenamed("message_id", "bar_id")
     if "id" not in bars.columns:
@@ -39,6 +41,7 @@ def clean_bars(bars: DataFrame) -> DataFrame:
         "ts",
         "id",
         *[finite_or_null(c).alias(c) for c in NUMBER_FIELDS],
+        *more,
     )
 
 
@@ -47,7 +50,7 @@ def tick_returns(bars: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     the current bar's volume.  Every bar but a symbol's first gives one row.
 
     Bars with NULL prices still take part and still serve as previous bars.
-    The previous-bar lookup is partitioned by (symbol, hour), not by symbol,
+    The previous-bar lookup is partitioned by (symbol, minute), not by symbol,
     so a symbol holding a large share of the rows is spread over many tasks.
     """
     clean = clean_bars(bars)
@@ -92,6 +95,32 @@ def _windowed(bars: DataFrame, size: str, slide: str) -> DataFrame:
     return distinct.withColumn("window", F.window("ts", size, slide))
 
 
+def pane_seconds(size: str, slide: str) -> int:
+    """The longest stretch of time that every window holds whole or not at all."""
+    return math.gcd(duration_seconds(size), duration_seconds(slide))
+
+
+def first_and_last(order: Column) -> list[Column]:
+    """Aggregates of a group of bars: n_ticks, and `first` and `last`, its ends in `order` with the numbers of each."""
+    end = F.struct(order.alias("order"), *[F.col(c) for c in NUMBER_FIELDS])
+    return [F.count(F.lit(1)).alias("n_ticks"), F.min_by(end, order).alias("first"), F.max_by(end, order).alias("last")]
+
+
+def combined_panes() -> list[Column]:
+    """The same aggregates of neighbouring groups together."""
+    return [
+        F.sum("n_ticks").alias("n_ticks"),
+        F.min_by("first", F.col("first.order")).alias("first"),
+        F.max_by("last", F.col("last.order")).alias("last"),
+    ]
+
+
+def end_returns(first: str = "first", last: str = "last") -> list[Column]:
+    """The four returns from one end of a window to the other, and the last bar's volume."""
+    returns = [simple_return(F.col(f"{last}.{p}"), F.col(f"{first}.{p}")).alias(f"{p}_return") for p in PRICE_FIELDS]
+    return [*returns, F.col(f"{last}.volume").alias("volume")]
+
+
 def window_returns(
     bars: DataFrame,
     size: str = WINDOW_SIZE,
@@ -102,24 +131,80 @@ def window_returns(
 
     Windows start at whole multiples of `slide` since the epoch and hold ts
     in [start, start + size).  Windows with fewer than `min_ticks` bars give
-    no row.  The aggregate is partial (map-side), keyed by symbol and window,
-    so a heavy symbol is split across its windows.
+    no row.
+
+    Bars are shuffled once, by symbol and stretch of time: all windows that start in
+    one stretch are computed where its bars are.  There, bars are summed up by pane first, and windows
+    are put together from panes.  A bar goes to a second stretch only near its border,
+    and a heavy symbol is split across its stretches.
     """
-    windowed = _windowed(bars, size, slide)
-    prices = F.struct(*[F.col(c) for c in NUMBER_FIELDS])
-    order = bar_order_key()
-    agg = windowed.groupBy("symbol", "window").agg(
-        F.count(F.lit(1)).alias("n_ticks"),
-        F.min_by(prices, order).alias("first"),
-        F.max_by(prices, order).alias("last"),
+    size_us, slide_us = duration_seconds(size) * 1_000_000, duration_seconds(slide) * 1_000_000
+    pane_us = pane_seconds(size, slide) * 1_000_000
+    stretch_us = slide_us * max(60, 4 * size_us // slide_us)
+    earliest = lambda at: F.floor((at - size_us) / slide_us) * slide_us + slide_us
+    latest = lambda at: F.floor(at / slide_us) * slide_us
+    stretch = lambda start: F.floor(start / stretch_us)
+
+    at = epoch_micros("ts")
+    dealt = clean_bars(bars).withColumn("_stretch", F.explode(F.sequence(stretch(earliest(at)), stretch(latest(at)))))
+    # Copies of a bar are identical, so DISTINCT keeps one of each; it and both sums below need no other shuffle.
+    dealt = dealt.repartition("symbol", "_stretch").distinct()
+    panes = dealt.groupBy("symbol", "_stretch", (F.floor(at / pane_us) * pane_us).alias("_pane")).agg(*first_and_last(bar_order_key()))
+    starts = F.sequence(earliest(F.col("_pane")), latest(F.col("_pane")), F.lit(slide_us).cast("long"))
+    windows = panes.withColumn("_start", F.explode(starts)).filter(stretch(F.col("_start")) == F.col("_stretch"))
+    windows = windows.groupBy("symbol", "_stretch", "_start").agg(*combined_panes())
+    return windows.filter(F.col("n_ticks") >= min_ticks).select(
+        "symbol",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + size_us).alias("window_end"),
+        "n_ticks",
+        *end_returns(),
+    )
+
+
+def restated_returns(
+    bars: DataFrame,
+    allowed: str = "30 minutes",
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    min_ticks: int = 2,
+) -> DataFrame:
+    """Window returns that late bars change: those of `window_returns` whose window holds a bar that arrived
+    (`ingested_at`) more than `allowed` after the window's end.
+
+    Adds `late_ticks`, the number of such bars, and `old_open_return` and `old_close_return`, the returns without them (NULL
+    with fewer than `min_ticks` other bars).  Of copies of a bar, the first to arrive counts.
+
+    Late bars are few, so their windows are found first, from three columns, and only bars of these windows are shuffled.
+    """
+    late = F.col("ingested_at") > F.col("window.end") + F.expr(f"interval {allowed}")
+    windowed = lambda rows: rows.withColumn("window", F.window("ts", size, slide))
+    touched = windowed(bars.select("symbol", "ts", "ingested_at")).filter(late).select("symbol", "window").distinct()
+    cleaned = clean_bars(bars).columns
+    arrived = clean_bars(bars, "ingested_at")
+    held = windowed(arrived).join(touched, ["symbol", "window"], "left_semi")
+    held = held.groupBy(*cleaned, "window").agg(F.min("ingested_at").alias("ingested_at")).withColumn("_late", late)
+    order, in_time = bar_order_key(), F.when(~F.col("_late"), bar_order_key())
+    end = F.struct(*[F.col(c) for c in NUMBER_FIELDS])
+    ends = held.groupBy("symbol", "window").agg(
+        *first_and_last(order),
+        F.count_if("_late").alias("late_ticks"),
+        F.min_by(end, in_time).alias("old_first"),
+        F.max_by(end, in_time).alias("old_last"),
     )
-    return agg.filter(F.col("n_ticks") >= min_ticks).select(
+    known = F.col("n_ticks") - F.col("late_ticks") >= min_ticks
+    old = [
+        F.when(known, simple_return(F.col(f"old_last.{p}"), F.col(f"old_first.{p}"))).alias(f"old_{p}_return")
+        for p in ("open", "close")
+    ]
+    return ends.filter((F.col("n_ticks") >= min_ticks) & (F.col("late_ticks") > 0)).select(
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "n_ticks",
-        *[simple_return(F.col(f"last.{p}"), F.col(f"first.{p}")).alias(f"{p}_return") for p in PRICE_FIELDS],
-        F.col("last.volume").alias("volume"),
+        "late_ticks",
+        *end_returns(),
+        *old,
     )
 
 

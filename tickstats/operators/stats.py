@@ -162,8 +162,11 @@ def running_from_state(state: DataFrame, live: DataFrame, bucket_seconds: int =
         n, mean, m2 = F.col(f"{p}_n"), F.col(f"{p}_mean"), F.col(f"{p}_m2")
         shift = F.first(mean, ignorenulls=True).over(whole)
         pn = F.coalesce(F.sum(n).over(before), F.lit(0))
-        pmean = F.sum(n * mean).over(before) / safe_divisor(pn)
+        # Segments of one and the same value have no spread; sums of their means would add some.
+        constant = (F.min(mean).over(before) == F.max(mean).over(before)) & (F.max(m2).over(before) == 0)
+        pmean = F.when(constant, F.min(mean).over(before)).otherwise(F.sum(n * mean).over(before) / safe_divisor(pn))
         pm2 = F.sum(m2 + n * (mean - shift) * (mean - shift)).over(before) - pn * (pmean - shift) * (pmean - shift)
+        pm2 = F.when(constant, F.lit(0.0)).otherwise(pm2)
         return [
             pn.alias(f"p{p}_n"),
             F.when(pn > 0, pmean).alias(f"p{p}_mean"),
@@ -193,3 +196,102 @@ def running_from_state(state: DataFrame, live: DataFrame, bucket_seconds: int =
         "window_end",
         *M.stats_columns(F.col("off_n") + F.col("r_n"), open_m, close_m),
     )
+
+
+def return_alerts(returns: DataFrame, stats: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Window returns that lie more than `limit` deviations from the mean of the symbol's history:
+    symbol, window_start, window_end, both returns and their scores.
+
+    `stats` are the `return_stats` of the history, a row per symbol. A score is NULL where the return is, or where
+    the history has no spread. Symbols without history raise no alert. Works on a stream of returns too."""
+    scored = returns.join(stats, "symbol").select(
+        "symbol",
+        "window_start",
+        "window_end",
+        "open_return",
+        "close_return",
+        *[
+            ((F.col(f"{p}_return") - F.col(f"avg_{p}_return")) / safe_divisor(F.col(f"std_{p}_return"))).alias(f"{p}_score")
+            for p in ("open", "close")
+        ],
+    )
+    return scored.filter((F.abs("open_score") > limit) | (F.abs("close_score") > limit))
+
+
+SHAPE_COLUMNS = ("symbol", "n") + tuple(f"{p}_{part}" for p in ("open", "close") for part in ("shift", "n", "s1", "s2", "s3", "s4"))
+
+
+def shape_state(history: DataFrame) -> DataFrame:
+    """Per-symbol state for running skewness and kurtosis: n (all rows), and for open and close a fixed `shift`,
+    the count of values, and the sums s1 to s4 of the powers of (value - shift).
+
+    Such sums add up over batches. The shift is the history's mean, so that they stay small and lose no digits."""
+
+    def sums(p: str) -> list:
+        value = f"{p}_return"
+        m = M.aggregate(value)
+        return [
+            m.mean.alias(f"{p}_shift"),
+            m.n.alias(f"{p}_n"),
+            F.lit(0.0).alias(f"{p}_s1"),
+            m.m2.alias(f"{p}_s2"),
+            F.when(m.m2 == 0, 0.0).otherwise(F.skewness(value) * F.pow(m.m2, F.lit(1.5)) / F.sqrt(m.n)).alias(f"{p}_s3"),
+            F.when(m.m2 == 0, 0.0).otherwise((F.kurtosis(value) + 3) * m.m2 * m.m2 / m.n).alias(f"{p}_s4"),
+        ]
+
+    return history.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), *sums("open"), *sums("close"))
+
+
+def running_shape(state: DataFrame, live: DataFrame, bucket_seconds: int = 86_400) -> tuple[DataFrame, DataFrame]:
+    """Skewness and excess kurtosis per symbol after each live window return, over what `state` holds plus the returns
+    up to that one (symbol, window_end, n, skewness_open, skewness_close, kurtosis_open, kurtosis_close), and the
+    state after all of them. Both are NULL without values and where all values are equal.
+
+    As in `running_from_state`, sums run within (symbol, day) and each day starts from the total of the days before."""
+    sides = ("open", "close")
+    firsts = live.groupBy("symbol").agg(
+        *[F.min_by(f"{p}_return", F.when(F.col(f"{p}_return").isNotNull(), F.col("window_end"))).alias(f"_first_{p}") for p in sides]
+    )
+    # A symbol without history takes its first return as the shift.
+    shifts = firsts.join(state, "symbol", "left").select(
+        "symbol",
+        F.coalesce("n", F.lit(0)).alias("n"),
+        *[F.coalesce(f"{p}_shift", f"_first_{p}").alias(f"{p}_shift") for p in sides],
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in SHAPE_COLUMNS[2:] if not c.endswith("shift")],
+    )
+    parts = ["n", *[c for c in SHAPE_COLUMNS[2:] if not c.endswith("shift")]]
+    powers = live.join(shifts.select("symbol", *[f"{p}_shift" for p in sides]), "symbol")
+    added = [F.lit(1).alias("n")]
+    for p in sides:
+        off = F.col(f"{p}_return") - F.col(f"{p}_shift")
+        added.append(off.isNotNull().cast("int").alias(f"{p}_n"))
+        added += [F.coalesce(F.pow(off, F.lit(k)), F.lit(0.0)).alias(f"{p}_s{k}") for k in (1, 2, 3, 4)]
+    rows = powers.select("symbol", "window_end", time_bucket("window_end", bucket_seconds).alias("_seg"), *added)
+
+    totals = rows.groupBy("symbol", "_seg").agg(*[F.sum(c).alias(c) for c in parts])
+    before = Window.partitionBy("symbol").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("symbol", "_seg", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in parts])
+    start = earlier.join(shifts, "symbol").select("symbol", "_seg", *[(F.col(f"_before_{c}") + F.col(c)).alias(f"_before_{c}") for c in parts])
+    within = Window.partitionBy("symbol", "_seg").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = rows.select("symbol", "_seg", "window_end", *[F.sum(c).over(within).alias(c) for c in parts])
+    sums = sums.join(start, ["symbol", "_seg"]).select(
+        "symbol", "window_end", *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in parts]
+    )
+
+    def shape(p: str) -> tuple:
+        n = safe_divisor(F.col(f"{p}_n"))
+        a, b, c, d = (F.col(f"{p}_s{k}") / n for k in (1, 2, 3, 4))
+        m2 = b - a * a
+        m2 = F.when(m2 > 0, m2)
+        m3, m4 = c - 3 * a * b + 2 * a * a * a, d - 4 * a * c + 6 * a * a * b - 3 * a * a * a * a
+        return (m3 / F.pow(m2, F.lit(1.5))).alias(f"skewness_{p}"), (m4 / (m2 * m2) - 3).alias(f"kurtosis_{p}")
+
+    (skew_open, kurt_open), (skew_close, kurt_close) = map(shape, sides)
+    out = sums.select("symbol", "window_end", F.col("n").cast("long").alias("n"), skew_open, skew_close, kurt_open, kurt_close)
+
+    gained = totals.groupBy("symbol").agg(*[F.sum(c).alias(f"_more_{c}") for c in parts])
+    untouched = state.select(*SHAPE_COLUMNS).join(gained.select("symbol"), "symbol", "left_anti")
+    after = shifts.join(gained, "symbol").select(
+        *[(F.col(c) + F.col(f"_more_{c}")).alias(c) if c in parts else F.col(c) for c in SHAPE_COLUMNS]
+    )
+    return out, untouched.unionByName(after)

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstats import operators as ops
-from tickstats.session import checkpoint_root, new_run_dir
+from tickstats.functions.columns import utc_date
+from tickstats.session import checkpoint_root, new_run_dir, path_exists, written_once
 from tickstats.sinks import points as P
+from tickstats.sinks import publish_points, write_history_day
 from tickstats.sources import (
     decoded_messages,
     read_bar_messages,
     read_history_lines,
     read_price_bars,
+    read_rolled_history,
 )
 from tickstats.streaming.state import MomentStore
 
@@ -27,8 +30,7 @@ from tickstats.streaming.state import MomentStore
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    """Stored messages with decoded payloads; parsing them is CPU-heavy, so a
-    scan with fewer partitions than task slots is spread first."""
+    """Stored messages with decoded payloads."""
     return decoded_messages(read_bar_messages(spark, base))
 
 
@@ -218,9 +220,9 @@ def export_points(spark: SparkSession, base: str, out: str | None = None, send=N
     """Backfill export: return and statistics points as line protocol.
 
     Lines are written as text files to `out` (by default one fixed folder
-    below the checkpoint root), replacing an earlier run's files; with
-    `send` given they are also handed over in batches of at most 1,000 per
-    partition.  Returns the written lines.
+    below the checkpoint root), replacing an earlier run's files, and handed to
+    `send` in batches of at most 1,000 per partition (by default, each becomes a file in a spool folder of this run).
+    Returns the written lines.
     """
     live = live_returns(spark, base)
     stats = ops.running_stats(clean_history(spark, base), live)
@@ -229,8 +231,7 @@ def export_points(spark: SparkSession, base: str, out: str | None = None, send=N
     target = out or f"{checkpoint_root(spark)}/tickstats/export_points/lines"
     P.write_lines(lines, target)
     written = spark.read.text(target).select(F.col("value").alias("line"))
-    if send is not None:
-        P.send_lines(written, send)
+    P.send_lines(written, send or P.spool_sender(f"{new_run_dir(spark, 'export_points')}/spool"))
     return written
 
 
@@ -241,3 +242,27 @@ def upsert_stats_state(spark: SparkSession, base: str, folder: str | None = None
     store = MomentStore(spark, folder or new_run_dir(spark, "upsert_stats_state"))
     store.seed(clean_history(spark, base))
     return store.upsert(0, message_window_returns(spark, base))
+
+
+def restate_returns(spark: SparkSession, base: str, published: str | None = None, version: int = 1) -> DataFrame:
+    """Window returns that late bars change, recomputed.  Their points are added to `published` (a folder of
+    `publish_points`; by default one of this run) as correction `version`, so they replace those published before."""
+    folder = new_run_dir(spark, "restate_returns")
+    restated = written_once(spark, f"{folder}/returns", lambda: ops.restated_returns(bars(spark, base)))
+    publish_points(P.return_points(restated), published or f"{folder}/points", version)
+    return restated
+
+
+def roll_history(spark: SparkSession, base: str, folder: str | None = None, day: str | None = None) -> DataFrame:
+    """End of day: adds the bar-to-bar returns of the feed's ticks to the history files in `folder`, and returns the
+    history as read back from them.
+
+    A new folder starts with the cleaned history.  `day` labels the feed's day (by default, the date of its
+    last message); running it again replaces that day's returns."""
+    folder = folder or new_run_dir(spark, "roll_history")
+    if not path_exists(spark, f"{folder}/day=before/_SUCCESS"):
+        write_history_day(clean_history(spark, base), folder, "before")
+    if day is None:
+        day = str(read_bar_messages(spark, base).agg(F.max(utc_date("publish_time"))).first()[0])
+    write_history_day(ops.derive_history(ops.tick_returns(parse_ticks(spark, base))), folder, day)
+    return read_rolled_history(spark, folder)

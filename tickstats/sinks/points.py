@@ -256,3 +256,20 @@ def send_lines(lines: DataFrame, send: Callable[[list[str]], None], batch_size:
             send(batch)
 
     lines.foreachPartition(each_partition)
+
+
+def spool_sender(folder: str) -> Callable[[list[str]], None]:
+    """A sender that leaves each batch of lines as a file of its own in `folder` (a path or URI that all executors reach),
+    for a collector that loads such files into a time-series store."""
+
+    def send(lines: list[str]) -> None:
+        import uuid
+
+        from pyarrow import fs
+
+        place, path = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder.removeprefix("file:"))
+        place.create_dir(path)
+        with place.open_output_stream(f"{path}/{uuid.uuid4().hex}.lines") as file:
+            file.write("".join(line + "\n" for line in lines).encode())
+
+    return send

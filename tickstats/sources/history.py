@@ -39,3 +39,11 @@ def read_history_files(spark: SparkSession, returns_root: str) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def read_rolled_history(spark: SparkSession, folder: str) -> DataFrame:
+    """symbol, open_return and close_return of a history kept by `tickstats.sinks.history`: CSV files with a header below
+    `day=<label>/name=<symbol>/`."""
+    schema = "open_return double, close_return double, day string, name string"
+    files = spark.read.schema(schema).option("header", True).option("basePath", folder).csv(f"{folder}/day=*")
+    return files.select(F.url_decode("name").alias("symbol"), "open_return", "close_return")

@@ -1,9 +1,8 @@
 """Feed messages, in batch or as a stream, decoded from bytes to text.
 
-A message queue connector on a cluster yields the same three columns
-(message id, publish time, payload bytes); here any file source with the
-message schema serves as the queue, which is what Structured Streaming's
-file source is for.
+Every job takes messages as three columns: message id, publish time and
+payload bytes.  `read_message_queue` brings the records of a queue connector into
+that shape; `read_message_stream` reads messages that land as files.
 """
 
 from __future__ import annotations
@@ -46,3 +45,25 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
+
+
+def queue_messages(records: DataFrame) -> DataFrame:
+    """Messages from the records of a queue connector, batch or stream: one per record, redeliveries included.
+
+    Connectors hand over `key`, `value` (both bytes) and `timestamp`, with columns of their own, such as topic and
+    offset, which are left out.  The key holds the message id as decimal text.  The payload stays as it is, byte for byte; a missing one
+    is empty."""
+    return records.select(
+        F.col("key").cast("string").cast("long").alias("message_id"),
+        F.col("timestamp").cast("timestamp").alias("publish_time"),
+        F.coalesce(F.col("value").cast("binary"), F.lit(b"")).alias("data"),
+    )
+
+
+def read_message_queue(spark: SparkSession, connector: str, **options: str | int) -> DataFrame:
+    """A streaming DataFrame of messages from a queue, through any Structured Streaming connector.
+
+    `connector` is the connector's format name, and `options` are its own, for example
+    `read_message_queue(spark, "kafka", subscribe="bars", **{"kafka.bootstrap.servers": "broker:9092"})`.  The connector
+    brings its schema and keeps its offsets in the job's checkpoint, so a job resumes where it stopped."""
+    return queue_messages(spark.readStream.format(connector).options(**options).load())

@@ -23,18 +23,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstats import operators as ops
-from tickstats.operators.returns import WINDOW_SIZE, WINDOW_SLIDE
+from tickstats.functions.columns import bar_order_key, duration_seconds, simple_return
+from tickstats.operators.returns import WINDOW_SIZE, WINDOW_SLIDE, end_returns, first_and_last
 from tickstats.operators.stats import merge_states, moment_state, running_from_state
-from tickstats.schemas import NUMBER_FIELDS, PRICE_FIELDS, TICK_COLUMNS
+from tickstats.schemas import PRICE_FIELDS, TICK_COLUMNS
+from tickstats.session import path_exists, written_once
 from tickstats.sinks import points as P
 from tickstats.sources.messages import decoded_messages
-from tickstats.streaming.state import MomentStore
+from tickstats.streaming.state import MomentStore, VersionedState
 
 LIVE_TRIGGER = {"processingTime": "10 seconds"}
 WATERMARK = "30 minutes"
@@ -80,17 +81,25 @@ def first_deliveries(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFr
     batch = batch.dropDuplicates(["message_id"]).withColumn("hour", F.date_format("publish_time", "yyyyMMddHH"))
     hours = [row.hour for row in batch.select("hour").distinct().collect()]
     ids = batch.select("message_id", "hour", F.lit(batch_id).alias("batch_id"))
-    try:
-        reader = batch.sparkSession.read.option("basePath", ledger)
-        seen = reader.parquet(f"{ledger}/hour={{{','.join(hours)}}}").filter(F.col("batch_id") < batch_id)
+    known = f"{ledger}/hour={{{','.join(hours)}}}"
+    if hours and path_exists(batch.sparkSession, known):
+        seen = batch.sparkSession.read.option("basePath", ledger).parquet(known).filter(F.col("batch_id") < batch_id)
         batch = batch.join(seen.select("message_id"), "message_id", "left_anti")
-    except AnalysisException:
-        pass  # none of these hours has been seen before
     writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("hour", "batch_id").parquet(ledger)
     return batch.drop("hour")
 
 
+@contextmanager
+def _held(df: DataFrame) -> Iterator[DataFrame]:
+    """A table that several outputs of a batch use, computed once."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
 
@@ -111,6 +120,12 @@ def land_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict
     return _start(landed.writeStream.format("parquet").option("path", out), trigger, checkpoint)
 
 
+def store_messages(messages: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Append every delivery as it is to a table, for instance to keep what a queue will soon forget.  The
+    table can be read again by `read_message_stream`."""
+    return _start(messages.writeStream.format("parquet").option("path", out), trigger, checkpoint)
+
+
 def ingest_ticks(
     messages: DataFrame,
     ticks_out: str,
@@ -137,13 +152,18 @@ def ingest_ticks(
     return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
 
 
-def quarantine_rejects(messages: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Rejected messages with their reason, each message once."""
+def quarantine_rejects(
+    messages: DataFrame, out: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, preview: int = 0
+) -> StreamingQuery:
+    """Rejected messages with their reason, each message once.  With `preview`, the first
+    messages of every batch, good or bad, are printed."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rejects = ops.classify_messages(batch).filter(F.col("reason").isNotNull())
-        rejects = first_deliveries(rejects, batch_id, checkpoint)
-        _write_batch(rejects.select("message_id", "value", "reason"), out, batch_id)
+        if preview:
+            batch.show(preview, truncate=False)
+        with _held(ops.classify_messages(batch).filter(F.col("reason").isNotNull())) as rejects:
+            rejects = first_deliveries(rejects, batch_id, checkpoint)
+            _write_batch(rejects.select("message_id", "value", "reason"), out, batch_id)
 
     stream = decoded_messages(messages)
     return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
@@ -176,30 +196,13 @@ def window_returns_stream(
         .dropDuplicatesWithinWatermark(["message_id"])
     )
     clean = ops.clean_bars(ticks)
-    prices = F.struct(*[F.col(c) for c in NUMBER_FIELDS])
-    order = F.struct(
-        F.col("ts"),
-        F.col("id").isNotNull(),
-        F.coalesce(F.col("id"), F.lit("")),
-        F.col("bar_id"),
-    )
-    agg = clean.groupBy("symbol", F.window("ts", size, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias("n_ticks"),
-        F.min_by(prices, order).alias("first"),
-        F.max_by(prices, order).alias("last"),
-    )
-    return agg.filter(F.col("n_ticks") >= min_ticks).select(
+    ends = clean.groupBy("symbol", F.window("ts", size, slide).alias("window")).agg(*first_and_last(bar_order_key()))
+    return ends.filter(F.col("n_ticks") >= min_ticks).select(
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "n_ticks",
-        *[
-            ((F.col(f"last.{p}") - F.col(f"first.{p}")) / F.nullif(F.col(f"first.{p}"), F.lit(0.0))).alias(
-                f"{p}_return"
-            )
-            for p in PRICE_FIELDS
-        ],
-        F.col("last.volume").alias("volume"),
+        *end_returns(),
     )
 
 
@@ -219,15 +222,12 @@ def start_window_returns(
 def _export(points: DataFrame, folder: str, batch_id: int, send: Sender | None) -> None:
     """Write a batch of points and their line-protocol text, then hand the
     lines to `send` in batches of at most 1,000."""
-    points = points.persist()
-    try:
+    with _held(points) as points:
         _write_batch(points, f"{folder}/points", batch_id)
         lines = P.line_protocol(points, P.POINT_FIELD_KEYS, P.POINT_TAG_KEYS)
         _write_batch(lines, f"{folder}/lines", batch_id, fmt="text")
         if send is not None:
             P.send_lines(lines, send)
-    finally:
-        points.unpersist()
 
 
 def start_return_points(
@@ -259,9 +259,9 @@ def start_tick_points(
     message once however often it is redelivered.  No event-time window."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = ops.classify_messages(batch).filter(F.col("reason").isNull())
-        ticks = first_deliveries(valid, batch_id, checkpoint).select(*TICK_COLUMNS)
-        _export(P.tick_points(ticks), folder, batch_id, send)
+        with _held(ops.classify_messages(batch).filter(F.col("reason").isNull())) as valid:
+            ticks = first_deliveries(valid, batch_id, checkpoint).select(*TICK_COLUMNS)
+            _export(P.tick_points(ticks), folder, batch_id, send)
 
     stream = decoded_messages(messages)
     return _start(stream.writeStream.foreachBatch(process), trigger, checkpoint)
@@ -297,28 +297,134 @@ def start_running_stats(
     nothing.  Outputs: `<folder>/stats`, `<folder>/points`, `<folder>/lines`,
     state in `<folder>/store`.
     """
-    spark = messages.sparkSession
-    store = MomentStore(spark, f"{folder}/store")
+    store = MomentStore(messages.sparkSession, f"{folder}/store")
     store.seed(history)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        returns = batch.select("symbol", "window_end", "open_return", "close_return").persist()
-        try:
-            if returns.isEmpty():
-                return
-            state = store.state_before(batch_id)
-            stats = running_from_state(state, returns)
-            _write_batch(stats, f"{folder}/stats", batch_id)
-            written = spark.read.parquet(f"{folder}/stats/batch_id={batch_id}")
-            _export(P.stats_points(written), folder, batch_id, send)
-            store.write(batch_id, merge_states(state, moment_state(returns)))
-        finally:
-            returns.unpersist()
+        with _held(batch.select("symbol", "window_end", "open_return", "close_return")) as returns:
+            if not returns.isEmpty():
+                _publish_stats(store, returns, folder, batch_id, send)
+
+    returns = window_returns_stream(messages, watermark=watermark)
+    return _start(returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
+
+
+def _publish_stats(
+    store: MomentStore, returns: DataFrame, folder: str, batch_id: int, send: Sender | None, preview: int = 0
+) -> None:
+    """The statistics after each of a batch's returns, as a table and as points, and then the state after the batch."""
+    state = store.state_before(batch_id)
+    _write_batch(running_from_state(state, returns), f"{folder}/stats", batch_id)
+    points = P.stats_points(store.spark.read.parquet(f"{folder}/stats/batch_id={batch_id}"))
+    if preview:
+        points.show(preview, truncate=False)
+    _export(points, folder, batch_id, send)
+    store.write(batch_id, merge_states(state, moment_state(returns)))
+
+
+def start_running_shape(
+    messages: DataFrame,
+    history: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict = LIVE_TRIGGER,
+    watermark: str = WATERMARK,
+) -> StreamingQuery:
+    """Skewness and kurtosis per symbol after each closed window, over history plus every live return so far, in
+    `<folder>/shape`.  State and restarts work as in `start_running_stats`."""
+    store = VersionedState(messages.sparkSession, f"{folder}/store")
+    store.start_from(lambda: ops.shape_state(history))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with _held(batch.select("symbol", "window_end", "open_return", "close_return")) as returns:
+            if not returns.isEmpty():
+                shape, state = ops.running_shape(store.read(store.latest_below(batch_id)), returns)
+                _write_batch(shape, f"{folder}/shape", batch_id)
+                store.write(batch_id, state)
 
     returns = window_returns_stream(messages, watermark=watermark)
     return _start(returns.writeStream.outputMode("append").foreachBatch(process), trigger, checkpoint)
 
 
+# ------------------------------------------------------------------ alerts
+
+
+def start_return_alerts(
+    messages: DataFrame,
+    history: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict = LIVE_TRIGGER,
+    limit: float = 3.0,
+    watermark: str = WATERMARK,
+) -> StreamingQuery:
+    """Alerts for closed windows whose return lies more than `limit` deviations from the mean of the symbol's history,
+    appended to `<folder>/alerts` as soon as the window closes.
+
+    The history's statistics are computed at the first start and kept in `<folder>/history_stats`; live returns never enter
+    them.  The file sink's log and the checkpoint make each alert appear once, also across restarts."""
+    stats = written_once(messages.sparkSession, f"{folder}/history_stats", lambda: ops.return_stats(history))
+    alerts = ops.return_alerts(window_returns_stream(messages, watermark=watermark), stats, limit)
+    writer = alerts.writeStream.format("parquet").option("path", f"{folder}/alerts").outputMode("append")
+    return _start(writer, trigger, checkpoint)
+
+
+# ------------------------------------------------------------------ tick returns
+
+
+def start_tick_returns(
+    messages: DataFrame, folder: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, watermark: str = WATERMARK
+) -> StreamingQuery:
+    """The return of every tick against the symbol's tick before it, in `<folder>/returns`, and rejected messages in
+    `<folder>/quarantine`.
+
+    Ticks arrive out of order, so one is paired only when the watermark (the largest tick time seen, in whole milliseconds,
+    minus `watermark`) has reached it.  Between batches the job keeps the ticks that still wait and each symbol's last paired
+    one.  A tick that comes after the watermark had passed it is dropped as late.  A replayed batch starts from
+    the same state and rewrites its own output, so no return is lost or repeated."""
+    spark = messages.sparkSession
+    store = VersionedState(spark, f"{folder}/store")
+    nothing = ops.classify_messages(spark.createDataFrame([], "message_id long, value string")).select(*TICK_COLUMNS)
+    store.start_from(lambda: nothing.withColumn("paired", F.lit(True)))
+    order = bar_order_key(tie="message_id")
+    delay = duration_seconds(watermark) * 1_000_000
+
+    def reached(newest: int | None) -> int:
+        return -(1 << 62) if newest is None else newest // 1000 * 1000 - delay
+
+    def pair(ticks: DataFrame, batch_id: int) -> None:
+        state = store.read(store.latest_below(batch_id))
+        newest = F.max(F.unix_micros("ts"))
+        before, now = state.agg(newest).first()[0], ticks.agg(newest).first()[0]
+        if now is None:
+            return
+        passed, watermark_at = reached(before), reached(max(now, before or now))
+        at = F.unix_micros("ts")
+        ticks = ticks.filter(at > passed).withColumn("paired", F.lit(False))
+        with _held(state.unionByName(ticks)) as held:
+            due = held.filter(F.col("paired") | (at <= watermark_at))
+            pairs = ops.with_previous(due, "symbol", "ts", order, PRICE_FIELDS, dedupe_on="message_id")
+            returns = pairs.filter(~F.col("paired") & F.col("prev").isNotNull()).select(
+                "symbol",
+                "message_id",
+                "ts",
+                *[simple_return(F.col(p), F.col(f"prev.{p}")).alias(f"{p}_return") for p in PRICE_FIELDS],
+                "volume",
+            )
+            _write_batch(returns, f"{folder}/returns", batch_id)
+            last = due.groupBy("symbol").agg(F.max_by(F.struct(*TICK_COLUMNS), order).alias("tick"))
+            waiting = held.filter(~F.col("paired") & (at > watermark_at))
+            store.write(batch_id, last.select("tick.*", F.lit(True).alias("paired")).unionByName(waiting))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with _held(ops.classify_messages(batch)) as classified, _held(first_deliveries(classified, batch_id, checkpoint)) as new:
+            rejects = new.filter(F.col("reason").isNotNull()).select("message_id", "value", "reason")
+            _write_batch(rejects, f"{folder}/quarantine", batch_id)
+            pair(new.filter(F.col("reason").isNull()).select(*TICK_COLUMNS), batch_id)
+
+    return _start(decoded_messages(messages).writeStream.foreachBatch(process), trigger, checkpoint)
+
+
 # ------------------------------------------------------------------ late ticks
 
 
@@ -349,20 +455,30 @@ def start_pipeline(
     trigger: dict = LIVE_TRIGGER,
     send: Sender | None = None,
     watermark: str = WATERMARK,
+    preview: int = 0,
 ) -> list[StreamingQuery]:
-    """The whole live job over one feed: rejected messages to a quarantine,
-    closed-window returns to return points, and running statistics to
-    statistics points, each exported as line protocol (and sent, with
-    `send`).  Every output keeps its own checkpoint below `folder`, so each
-    resumes on its own after a stop.  Returns the started queries."""
+    """The whole live job over one feed, as two queries below `folder`.
+
+    The first puts rejected messages into `quarantine`.  The second computes closed-window returns once and writes all that
+    follows from them: the returns (`windows`), their points (`returns`), and running statistics with their points (`stats`),
+    all exported as line protocol and, with `send`, sent.  The state after a batch is written last.  If the job stops
+    between two outputs, the whole batch runs again from the state before it and rewrites each of them.
+
+    With `preview`, the first messages and the first statistics points of every batch are printed.  Returns the started queries."""
+    store = MomentStore(messages.sparkSession, f"{folder}/stats/store")
+    store.seed(history)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with _held(batch) as returns:
+            if not returns.isEmpty():
+                _write_batch(returns, f"{folder}/windows", batch_id)
+                _export(P.return_points(returns), f"{folder}/returns", batch_id, send)
+                _publish_stats(store, returns, f"{folder}/stats", batch_id, send, preview)
+
+    returns = window_returns_stream(messages, watermark=watermark).writeStream.outputMode("append")
     return [
-        quarantine_rejects(messages, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine", trigger),
-        start_return_points(
-            messages, f"{folder}/returns", f"{folder}/_checkpoints/returns", trigger, send, watermark
-        ),
-        start_running_stats(
-            messages, history, f"{folder}/stats", f"{folder}/_checkpoints/stats", trigger, send, watermark
-        ),
+        quarantine_rejects(messages, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine", trigger, preview),
+        _start(returns.foreachBatch(process), trigger, f"{folder}/_checkpoints/outputs"),
     ]
 
 

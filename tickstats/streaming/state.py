@@ -1,8 +1,8 @@
-"""Durable, versioned per-symbol moment state.
+"""Durable, versioned state of a streaming job.
 
-The state holds one row per symbol (`STATE_COLUMNS`), so it stays as small
+The state is a small table, mostly one row per symbol, so it stays as small
 as the symbol list however long the feed runs.  Version `b` is the state
-after micro-batch `b`; the history seed is version -1.
+after micro-batch `b`; what a job starts from, such as the history seed, is version -1.
 
 Layout below the store's folder, all written through Spark so it works on
 any shared file system:
@@ -18,16 +18,20 @@ are ignored, never trusted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickstats.operators.stats import STATE_COLUMNS, merge_states, moment_state
+from tickstats.session import path_exists
 
 SEED_VERSION = -1
 
 
-class MomentStore:
+class VersionedState:
+    """Any state table, by version."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -42,10 +46,9 @@ class MomentStore:
     def _newest_committed(self, below: int | None = None) -> int | None:
         """The newest committed version (below `below`), found by a one-row
         aggregate over the commit markers; nothing is listed to the driver."""
-        try:
-            commits = self.spark.read.parquet(f"{self.folder}/commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.folder}/commits/version=*/_SUCCESS"):
             return None
+        commits = self.spark.read.parquet(f"{self.folder}/commits")
         if below is not None:
             commits = commits.filter(F.col("version") < below)
         newest = commits.agg(F.max("version").alias("v")).first()
@@ -54,11 +57,7 @@ class MomentStore:
     def has_version(self, version: int) -> bool:
         if self._newest is not None and version == self._newest:
             return True
-        try:
-            commits = self.spark.read.parquet(f"{self.folder}/commits")
-        except AnalysisException:
-            return False
-        return commits.filter(F.col("version") == version).limit(1).count() > 0
+        return path_exists(self.spark, f"{self._commit_path(version)}/_SUCCESS")
 
     def latest_below(self, version: int) -> int | None:
         """The newest committed version below `version`.  While this store is
@@ -69,34 +68,42 @@ class MomentStore:
         return self._newest_committed(below=version)
 
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._state_path(version)).select(*STATE_COLUMNS)
-
-    def empty(self) -> DataFrame:
-        schema = (
-            "symbol string, n long, open_n long, open_mean double, open_m2 double, "
-            "close_n long, close_mean double, close_m2 double"
-        )
-        return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self._state_path(version))
 
     def write(self, version: int, state: DataFrame) -> None:
         """Write version `version` (replacing a partial or replayed one), then
         mark it committed."""
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._state_path(version))
+        state.write.mode("overwrite").parquet(self._state_path(version))
         self.spark.range(1).select(F.lit(version).alias("committed")).write.mode("overwrite").parquet(
             self._commit_path(version)
         )
         if self._newest is None or version > self._newest:
             self._newest = version
 
+    def start_from(self, make: Callable[[], DataFrame]) -> None:
+        """Write the first version from `make()`; a restart finds it and skips that."""
+        if not self.has_version(SEED_VERSION):
+            self.write(SEED_VERSION, make())
+
+
+class MomentStore(VersionedState):
+    """Per-symbol moments (`STATE_COLUMNS`) of history and all live returns so far."""
+
+    def empty(self) -> DataFrame:
+        schema = (
+            "symbol string, n long, open_n long, open_mean double, open_m2 double, "
+            "close_n long, close_mean double, close_m2 double"
+        )
+        return self.spark.createDataFrame([], schema)
+
     def seed(self, history: DataFrame) -> None:
         """Write the history seed once; a restart finds it and skips the scan."""
-        if not self.has_version(SEED_VERSION):
-            self.write(SEED_VERSION, moment_state(history))
+        self.start_from(lambda: moment_state(history))
 
     def state_before(self, version: int) -> DataFrame:
         """The newest committed state below `version`, or an empty state."""
         prior = self.latest_below(version)
-        return self.read(prior) if prior is not None else self.empty()
+        return self.read(prior).select(*STATE_COLUMNS) if prior is not None else self.empty()
 
     def upsert(self, version: int, returns: DataFrame) -> DataFrame:
         """Merge a batch of returns into the state before `version` and write
