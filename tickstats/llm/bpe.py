@@ -13,7 +13,7 @@ the square of the vocabulary's size, so the gadgets are kept (`left`, `right`
 and `born` of each token) and an arc is worked out from them when a word first
 needs it; from then on it is read from the table.
 
-Reading a word byte by byte, exactly one token ends the accepted sequence of
+Reading a word byte by byte, a second table names the tokens that end at each byte. Of these exactly one ends the accepted sequence of
 each prefix, so encoding is a single pass without a search. Decoding emits the
 bytes that label each arc."""
 
@@ -23,12 +23,13 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tickstats.llm.columns import binary_rows, flat_bytes, gather, id_and_text, with_id
+from tickstats.llm.columns import binary_rows, chunks, flat_bytes, gather, id_and_text, with_id
 from tickstats.llm.vocabulary import PieceEncoder
 
 #: The published split pattern of this family of vocabularies.
@@ -43,20 +44,27 @@ def printable_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+def token_labels(spec: dict) -> list[bytes]:
+    """The bytes that each token of a vocabulary stands for, by id."""
+    to_byte, vocabulary = printable_bytes(), spec["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    labels = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)
+    for token, i in vocabulary.items():
+        labels[i] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
+    for token, i in special.items():
+        labels[i] = token.encode()
+    return labels
+
+
 class TokenAutomaton:
     """The automaton of one vocabulary, from the text of its tokenizers file."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        to_byte = printable_bytes()
         vocabulary = spec["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        size = max([*vocabulary.values(), *self.special.values()]) + 1
-        self.labels = [b""] * size
-        for token, i in vocabulary.items():
-            self.labels[i] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
-        for token, i in self.special.items():
-            self.labels[i] = token.encode()
+        self.labels = token_labels(spec)
+        size = len(self.labels)
         self._born, self._left, self._right = [-1] * size, [-1] * size, [-1] * size
         self._merged: dict[tuple[int, int], int] = {}
         for order, pair in enumerate(spec["model"]["merges"]):
@@ -66,19 +74,23 @@ class TokenAutomaton:
             if self._born[c] < 0:
                 self._born[c], self._left[c], self._right[c] = order, a, b
         reachable = [i for i in vocabulary.values() if self._born[i] >= 0 or len(self.labels[i]) == 1]
-        self._ending = {self.labels[i]: i for i in reachable}
-        self._longest = max(map(len, self._ending))
-        self._arcs: dict[tuple[int, int], bool] = {}
+        # A table of transitions by byte: after each one, it names the tokens that end there, the longest first.
+        self._endings = ahocorasick.Automaton()
+        for i in reachable:
+            self._endings.add_word(self.labels[i].decode("latin-1"), (len(self.labels[i]), i))
+        self._endings.make_automaton()
+        self._arcs: dict[int, bool] = {}
         self._split = regex.compile(WORDS)
         self._isolate = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def follows(self, a: int, b: int) -> bool:
         """Whether the automaton has an arc labelled b out of the state after a."""
-        arc = self._arcs.get((a, b))
+        place = a << 32 | b
+        arc = self._arcs.get(place)
         if arc is None:
-            if len(self._arcs) > 500_000:
+            if len(self._arcs) > 300_000:
                 self._arcs.clear()
-            arc = self._arcs[a, b] = self._trace(a, b)
+            arc = self._arcs[place] = self._trace(a, b)
         return arc
 
     def _trace(self, a: int, b: int) -> bool:
@@ -99,14 +111,13 @@ class TokenAutomaton:
 
     def word(self, word: bytes) -> list[int]:
         """The ids of one word."""
-        ending, follows, longest = self._ending, self.follows, self._longest
-        last = [-1]  # the token that ends each prefix
-        for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = ending.get(word[begin:end])
-                if token is not None and (not begin or follows(last[begin], token)):
-                    last.append(token)
-                    break
+        last = [-1] * (len(word) + 1)  # the token that ends each prefix
+        arcs, follows = self._arcs, self.follows
+        for end, (size, token) in self._endings.iter(word.decode("latin-1")):
+            if last[end + 1] < 0:
+                before = last[end + 1 - size]
+                if before < 0 or arcs.get(before << 32 | token) or follows(before, token):
+                    last[end + 1] = token
         ids, end = [], len(word)
         while end:
             ids.append(last[end])
@@ -134,12 +145,16 @@ def _automaton(tokenizer_json: str) -> TokenAutomaton:
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     encode = _automaton(tokenizer_json).encode
-    return PieceEncoder(lambda pieces: list(map(encode, pieces)), remembered=1_000_000)
+    return PieceEncoder(lambda pieces: list(map(encode, pieces)))
 
 
-@lru_cache(maxsize=2)
-def _labels(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
-    return flat_bytes(pa.array(_automaton(tokenizer_json).labels, pa.binary()))
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about two megabytes of a column, as what is made from a part takes many times its room."""
+    for batch in batches:
+        first = 0
+        for part in chunks(batch.column(column), 1 << 21):
+            yield batch.slice(first, len(part))
+            first += len(part)
 
 
 def _read(tokenizer_file: str) -> str:
@@ -160,10 +175,8 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), binary_rows(*encoder(batch.column("text")))], ["doc_id", "ids"]
-            )
+        for part in _parts(batches, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), binary_rows(*encoder(part.column("text")))], ["doc_id", "ids"])
 
     return rows.mapInArrow(encode, with_id(rows, "ids binary"))
 
@@ -171,15 +184,15 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """`encode_documents`'s rows with the text of their ids added. Bytes that are no valid
     UTF-8, as a cut inside a character leaves them, read as U+FFFD."""
-    tokenizer_json = _read(tokenizer_file)
+    # Only the labels travel with the tasks: decoding needs no automaton.
+    labels, label_starts = flat_bytes(pa.array(token_labels(json.loads(_read(tokenizer_file))), pa.binary()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, label_starts = _labels(tokenizer_json)
-        for batch in batches:
-            data, starts = flat_bytes(batch.column("ids"))
+        for part in _parts(batches, "ids"):
+            data, starts = flat_bytes(part.column("ids"))
             text, token_starts = gather(labels, label_starts, data.view(np.uint32))
             rows = binary_rows(text, token_starts[starts // 4])
-            yield pa.RecordBatch.from_arrays([*batch.columns, _as_text(rows)], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*part.columns, _as_text(rows)], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(decode, with_id(encoded, "ids binary", "text string"))
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tickstats.llm.columns import flat_bytes, gather
+from tickstats.llm.columns import chunks, flat_bytes, gather
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -23,14 +23,25 @@ _SOLID[[*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 class PieceEncoder:
     """Encodes text columns piece by piece.
 
-    `encode` turns a list of distinct pieces into as many lists of ids. Ids of up to
-    `remembered` pieces are kept between batches."""
+    `encode` turns a list of distinct pieces into as many lists of ids. The ids of pieces
+    met lately are kept between batches, in about `memory` bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 1_500_000):
-        self._encode, self._remembered, self._known = encode, remembered, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], memory: int = 96 << 20):
+        self._encode, self._room = encode, memory // 2
+        # Pieces used since the last change of generation, and those of the one before.
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._size = 0
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids (uint32) of all rows, and where each row's ids start, with the end."""
+        parts = [self._part(part) for part in chunks(column, 1 << 21)]
+        ends = np.cumsum([0, *[len(ids) for ids, _ in parts]])
+        starts = [starts[:-1] + end for (_, starts), end in zip(parts, ends, strict=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *[ids for ids, _ in parts]])
+        return ids, np.concatenate([*starts, ends[-1:]]).astype(np.int64)
+
+    def _part(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, starts = flat_bytes(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts), np.int64)
@@ -48,13 +59,15 @@ class PieceEncoder:
         return ids, piece_starts[np.searchsorted(begins, starts)]
 
     def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        known = self._known
-        new = [piece for piece in pieces if piece not in known]
-        if len(known) + len(new) > self._remembered:
-            known.clear()
-            new = pieces
-        for piece, ids in zip(new, self._encode(new), strict=True):
-            known[piece] = array("I", ids).tobytes()
-        runs = [known[piece] for piece in pieces]
-        starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs))))) // 4
-        return np.frombuffer(b"".join(runs), np.uint32), starts
+        found = [self._known.get(piece) or self._older.get(piece) for piece in pieces]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._encode([pieces[i] for i in new]), strict=True):
+            found[i] = array("I", ids).tobytes()
+        for piece, ids in zip(pieces, found, strict=True):
+            if piece not in self._known:
+                self._known[piece] = ids
+                self._size += 250 + len(piece) + len(ids)  # both objects and their place in the table
+            if self._size > self._room:
+                self._known, self._older, self._size = {}, self._known, 0
+        starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))) // 4
+        return np.frombuffer(b"".join(found), np.uint32), starts
