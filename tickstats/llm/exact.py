@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import tempfile
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FAN_OUT = 16
-ROWS_PER_BATCH = 2_000
+ROWS_PER_BATCH = 1_000
 
 
 def normal_text(text: Column) -> Column:
@@ -32,7 +33,7 @@ def grace_groups(records: Iterator[tuple], memory: int, level: int = 0) -> Itera
     """One record per distinct text (the first field), merged by `_smaller`.
 
     Texts enter a hash table (a dict: open addressing, and keys are compared in
-    full) until it holds `memory` bytes. Records of further texts go to spill
+    full) until its records take `memory` bytes, all fields counted. Records of further texts go to spill
     files by another hash of the text, and each file is then grouped alike. A
     text's copies never fill the table, so recursion ends whatever the skew.
     Spill files have no name and vanish with the task."""
@@ -46,7 +47,7 @@ def grace_groups(records: Iterator[tuple], memory: int, level: int = 0) -> Itera
             table[text] = _smaller(held, record)
         elif used < memory:
             table[text] = record
-            used += len(text) + 200
+            used += 300 + sum(map(getsizeof, record))  # every field, and its place in the table
         else:
             bucket = hash((level, text)) % FAN_OUT
             if spilled[bucket] is None:
@@ -70,7 +71,9 @@ def _records(file: BinaryIO) -> Iterator[tuple]:
 
 def _grouping(schema: pa.Schema, memory: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        # A part of a batch at a time, as Python objects take far more room than the batch.
+        parts = (batch.slice(i, ROWS_PER_BATCH) for batch in batches for i in range(0, len(batch), ROWS_PER_BATCH))
+        rows = (row for part in parts for row in zip(*(c.to_pylist() for c in part.columns), strict=True))
         kept = []
         for record in grace_groups(rows, memory):
             kept.append(record)
@@ -113,7 +116,7 @@ def duplicate_groups(
 
     Null texts equal empty ones. Null ids come last. Rows that repeat an id and a
     text count in group_size and share one verdict. An empty table gives no rows.
-    `memory` bounds the texts that a task holds at once, in bytes."""
+    `memory` bounds the records that a task holds at once, in bytes."""
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     keyed = docs.select(*_keyed(docs, id_column, text_column), F.lit(0).cast("long").alias("_tie"))
     groups = _distinct(keyed, memory).select(
