@@ -150,3 +150,15 @@ def test_empty_tables_stay_empty(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert near.near_duplicates(docs).count() == 0
     assert repeats.drop_later_copies(docs).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    passage = "a passage that stands in two of the texts made up for this test, word for word " * 4
+    other = " ".join(map(str, range(90)))
+    rows = [(1, passage + "one", 5, None, "x"), (2, other + passage, 6, 1.5, None), (3, None, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes int, kept double, n_removed string")
+    for table in (docs, docs.limit(0)):
+        for stage in (repeats.drop_later_copies, near.drop_near_duplicates, exact.drop_exact_duplicates):
+            left = stage(table)
+            assert left.schema.simpleString() == docs.schema.simpleString()
+            assert [(r.n_bytes, r.kept, r.n_removed) for r in sorted(left.collect())] == [row[2:] for row in rows if table is docs]

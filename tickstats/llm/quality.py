@@ -162,7 +162,8 @@ def score_quality(
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None, text_column: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text scores `least` or more."""
+    """The rows of `docs`, unchanged, whose text scores `least` or more. Null texts count as empty, and an
+    empty table stays empty."""
     place = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

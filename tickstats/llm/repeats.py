@@ -1,8 +1,8 @@
 """Removes passages that repeat anywhere in a table of texts, byte for byte.
 
 A passage is any string of `length` bytes. Whether it starts elsewhere is read from a suffix array:
-in suffix order equal beginnings stand together, and all but the smallest text position
-among them have an earlier match. One array can't hold a large table, so texts are first cut into runs
+the previous and next smaller positions in suffix order give the longest earlier match of each
+suffix, and a passage whose match spans it is a later copy. One array can't hold a large table, so texts are first cut into runs
 of neighbouring passages with the same smallest piece hash. Equal passages have equal smallest
 hashes, so only runs with one hash need a common array:
 
@@ -97,8 +97,7 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     """For each of `starts` whether its `length` bytes of data begin earlier too, and whether later.
 
     Suffixes are ranked by their first 8 bytes. As many neighbouring ranks as fit 64 bits
-    then rank a longer beginning, until it spans `length` bytes. Suffixes of equal rank stand
-    together in that order; all but the smallest position among them have an earlier match."""
+    then rank a longer beginning, until it spans `length` bytes."""
     padded = np.concatenate((data, np.zeros(length + 8, np.uint8)))
     rank = np.zeros(len(padded) - 7, np.uint64)
     for i in range(8):
@@ -116,13 +115,14 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[
             rank = rank << np.uint64(bits) | dense[step : step + len(rank)]
         size += steps[-1]
     rank = rank[starts]
-    order = np.argsort(rank)
-    groups = np.flatnonzero(np.diff(rank[order], prepend=rank[order[:1]] + np.uint64(1)))
-    sizes = np.diff(np.append(groups, len(order)))
+    order = np.argsort(rank, kind="stable")
+    # The longest earlier match of a suffix starts at the previous or next smaller position in suffix order. As
+    # equal beginnings stand by position, the previous one is the direct neighbour wherever it spans `length` bytes,
+    # and the next one never does.
+    matched = rank[order[1:]] == rank[order[:-1]]
     earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    if len(starts):
-        earlier[order] = order != np.repeat(np.minimum.reduceat(order, groups), sizes)
-        later[order] = order != np.repeat(np.maximum.reduceat(order, groups), sizes)
+    earlier[order[1:]] = matched
+    later[order[:-1]] = matched
     return earlier, later
 
 
@@ -217,14 +217,16 @@ def _by_counting(slices: DataFrame, length: int, keep_first: bool) -> DataFrame:
             row = row[whole]
             owners = [batch.column(name).take(pa.array(row)) for name in _OWNER]
             begin = pa.array(batch.column("begin").to_numpy()[row] + whole - starts[row])
-            yield pa.RecordBatch.from_arrays([*owners, begin, pa.array(passages)], [*_OWNER, "begin", "passage"])
+            piece = batch.column("hash").take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*owners, begin, piece, pa.array(passages)], [*_OWNER, "begin", *both])
 
-    rows = slices.select(*_OWNER, "begin", "bytes")
+    both = ["hash", "passage"]  # two hashes: one alone would meet by chance in a very large table
+    rows = slices.select(*_OWNER, "begin", "hash", "bytes")
     passages = rows.mapInArrow(
-        spell, T.StructType([*rows.select(*_OWNER, "begin").schema, T.StructField("passage", T.LongType())])
+        spell, T.StructType([*rows.select(*_OWNER, "begin", "hash").schema, T.StructField("passage", T.LongType())])
     )
-    counts = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct(*_OCCURRENCE)).alias("first")).filter("n > 1")
-    found = passages.join(counts, "passage").filter(_later(keep_first))
+    counts = passages.groupBy(*both).agg(F.count("*").alias("n"), F.min(F.struct(*_OCCURRENCE)).alias("first")).filter("n > 1")
+    found = passages.join(counts, both).filter(_later(keep_first))
     return found.select(*_OWNER, "begin", (F.col("begin") + length).alias("end"))
 
 
@@ -265,7 +267,7 @@ def remove_repeats(
     crowded: int = 5_000,
 ) -> DataFrame:
     """`docs` with `kept` (the UTF-8 bytes of the text that stay), `n_bytes`, `n_removed` and
-    `n_spans` (stretches removed) in place of the text column.
+    `n_spans` (stretches removed) in place of the text column and of columns with these names.
 
     Removes every byte that a repeated string of `length` bytes covers, judged on the texts as they
     come. With `keep_first` the first occurrence stays: that of the smallest id (null is
@@ -278,7 +280,8 @@ def remove_repeats(
     rows = docs.select(F.col(id_column).alias("doc_id"), row.alias("row"), text.alias("text"))
     spans = repeated_spans(rows, length, keep_first, block, crowded)
     spans = spans.select(F.col("doc_id").alias("_doc_id"), F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    others = [F.col(name) for name in docs.columns if name != text_column]
+    replaced = [text_column, "kept", "n_bytes", "n_removed", "n_spans"]
+    others = [F.col(name) for name in docs.columns if name not in replaced]
     mine = docs.select(*others, F.col(id_column).alias("_id"), row.alias("_key"), text.cast("binary").alias("kept"))
     found = mine.join(spans, F.col("_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_row")), "left")
     found = found.drop("_id", "_key", "_doc_id", "_row")
@@ -310,7 +313,10 @@ def remove_repeats(
 
 def drop_later_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200) -> DataFrame:
     """`docs` with every repeated passage only where it occurs first. A character that a
-    removed passage cuts in two reads as U+FFFD."""
-    cut = remove_repeats(docs, id_column, text_column, length)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return cut.withColumn(text_column, text).select(*docs.columns)
+    removed passage cuts in two reads as U+FFFD. Other columns stay as they are, whatever their names; null texts become
+    empty, and an empty table stays empty."""
+    plain = docs.toDF(*[f"_column{i}" for i in range(len(docs.columns))])
+    names = dict(zip(docs.columns, plain.columns, strict=True))
+    cut = remove_repeats(plain, names[id_column], names[text_column], length)
+    cut = cut.withColumn(names[text_column], F.make_valid_utf8(F.col("kept").cast("string")))
+    return cut.select(*plain.columns).toDF(*docs.columns)
