@@ -33,8 +33,15 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 def stored(rows: DataFrame) -> DataFrame:
     """`rows` written to the shared folder and read again: lineage ends here as with a
     checkpoint, but Parquet takes a fraction of the space."""
-    folder = shared_folder(rows.sparkSession, "rows")
-    rows.write.option("compression", "zstd").parquet(folder)
+    folder, session = shared_folder(rows.sparkSession, "rows"), rows.sparkSession
+    # What was shuffled for the rows isn't needed once they are written, and would fill the disks of later steps.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(folder)
+    finally:
+        session.conf.set(setting, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

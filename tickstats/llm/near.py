@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, whole_groups, with_id
@@ -168,7 +168,7 @@ def dealt_across_roots(shared: DataFrame, block: int) -> DataFrame:
     few = shared.filter(F.col("together") <= block).select(F.xxhash64("key", F.lit(0)).alias("group"), *columns)
     many = shared.filter(F.col("together") > block)
     large = many.groupBy("key", "root").agg(F.count("*").alias("alike")).filter(F.col("alike") > block)
-    many = many.join(F.broadcast(large), ["key", "root"], "left")
+    many = many.join(large, ["key", "root"], "left")
     own = F.when(F.col("alike").isNotNull(), F.col("root"))
     part = F.coalesce(_part(F.col("node"), F.col("alike"), block), _part(F.col("root"), F.col("together"), block))
     many = many.withColumn("own", own).withColumn("block", F.xxhash64("own", F.lit(0), part))
@@ -266,18 +266,19 @@ def near_duplicates(
     # The numbers are stable because they are stored with the rows.
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     parts = sets.select(F.explode("keys").alias("key"), "node")
-    together = F.count("*").over(Window.partitionBy("key"))
-    shared = parts.withColumn("together", together).filter("together > 1")
+    # Counts come from a partial aggregate, so that a part which very many sets share isn't gathered in a task.
+    together = parts.groupBy("key").agg(F.count("*").alias("together")).filter("together > 1")
+    shared = parts.join(together, "key").select("key", "node", "together")
     shared = stored(shared.join(sets.select("node", "size", "bits"), "node")).withColumn("rank", F.xxhash64("node"))
 
-    closest = candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True).checkpoint()
+    closest = stored(candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True))
     involved = closest.select(F.col("a").alias("node")).join(sets.select("node", "set_key", "first_id"), "node")
     full = stored(_full_sets(rows, involved, words))
-    close = verified(closest.filter("a != b"), full, percent).checkpoint()
+    close = stored(verified(closest.filter("a != b"), full, percent))
     roots = components(close)
     root = F.coalesce("root", "node").alias("root")
     grouped = shared.join(roots, "node", "left").select("key", "together", "rank", "node", "size", root, "bits")
-    rest = verified(candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False), full, percent)
+    rest = stored(verified(candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False), full, percent))
     roots = components(close.union(rest))
 
     named = sets.select("node", "set_key", "first_id").join(roots, "node", "left").select("set_key", "first_id", root)
@@ -310,7 +311,8 @@ def _full_sets(rows: DataFrame, involved: DataFrame, words: int) -> DataFrame:
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of their group of near duplicates."""
+    """The rows of `docs` whose id is the smallest of their group of near duplicates, with all their columns. Texts
+    without words stay, as does an empty table."""
     groups = near_duplicates(docs, id_column, text_column, words, percent)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
     return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
