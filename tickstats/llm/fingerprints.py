@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickstats.llm.columns import id_and_text
 
@@ -18,12 +19,13 @@ KEPT = 64
 def with_pieces(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Adds `name`, a hash for each 8 neighbouring characters of `text`, by their start. White space
     characters are alike, and case counts. A shorter text is one piece."""
-    rows = rows.withColumn(name, F.split(F.translate(text, "\n\t\r\f\x0b", "     "), ""))
-    for size in (1, 2, 4):
-        pieces = F.col(name)
-        # Each step reads the column of the one before, so hashes double their reach.
-        joined = F.transform(pieces, lambda piece, i: F.xxhash64(piece, F.get(pieces, i + size)))
-        rows = rows.withColumn(name, joined)
+    characters = F.col("_characters")
+    rows = rows.withColumn("_characters", F.split(F.translate(text, "\n\t\r\f\x0b", "     "), ""))
+    quarter = lambda first, i: F.xxhash64(first, *[F.get(characters, i + place) for place in (1, 2, 3)])
+    # Each step reads the column of the one before.
+    rows = rows.withColumn(name, F.transform(characters, quarter)).drop("_characters")
+    pieces = F.col(name)
+    rows = rows.withColumn(name, F.transform(pieces, lambda first, i: F.xxhash64(first, F.get(pieces, i + 4))))
     return rows.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - 7, F.lit(1))))
 
 
@@ -86,11 +88,10 @@ def with_next(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
     tops = sorted(dealt.groupBy("_bucket").agg(F.max("doc_id")).collect(), reverse=True)
     # The first row of each range is a guest at the end of the range above; that of the highest, of the lowest.
     hosts = [tops[-1], *tops[:-1]] if tops else []
-    same = lambda value: F.col("doc_id").eqNullSafe(F.lit(value))
-    host = F.coalesce(*[F.when(same(top[1]), above[0]) for top, above in zip(tops, hosts, strict=True)], F.lit(-1))
-    known = [top[1] for top in tops if top[1] is not None]
-    is_top = F.col("doc_id").isin(known) | (F.col("doc_id").isNull() if len(known) < len(tops) else F.lit(False))
-    guests = rows.filter(is_top).withColumn("_bucket", host).withColumn("_guest", F.lit(1))
+    top = T.StructType([T.StructField("_top", rows.schema["doc_id"].dataType), T.StructField("_bucket", T.IntegerType())])
+    # One row per range, so a broadcast holds it.
+    hosted = rows.sparkSession.createDataFrame([(found[1], above[0]) for found, above in zip(tops, hosts, strict=True)], top)
+    guests = rows.join(F.broadcast(hosted), F.col("doc_id").eqNullSafe(F.col("_top"))).drop("_top").withColumn("_guest", F.lit(1))
     order = Window.partitionBy("_bucket").orderBy("_guest", F.desc_nulls_last("doc_id"), F.xxhash64(*columns))
     following = {f"next_{name}": F.lead(name).over(order) for name in columns}
-    return dealt.union(guests).withColumns(following).filter("_guest = 0").drop("_bucket", "_guest")
+    return dealt.unionByName(guests).withColumns(following).filter("_guest = 0").drop("_bucket", "_guest")
