@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import chunks, flat_bytes, mix, with_id
+from tickstats.llm.columns import chunks, flat_bytes, mix, stored, with_id
 
 #: Number of different pieces that are told apart.
 GRAMS = 1 << 14
 #: Bytes of one text that are counted at once.
 PIECE = 1 << 18
 UNKNOWN = "und"
+#: A sample up to this size is sent to all tasks; a larger one, of very many languages, is shuffled.
+BROADCAST_ROWS = 200_000
 
 #: Signs, digits and white space all end words alike.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -134,8 +136,12 @@ def learn_languages(
     weights = np.log((1 + documents[-1]) / (1 + documents[:-1])) + 0.1
 
     known = known.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    picked = known.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= sample)
+    picked = known.select("lang", "hash").distinct()
+    for group in (["lang", F.pmod("hash", F.lit(64))], ["lang"]):  # first in parts, so that no task gets a whole language
+        picked = picked.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("hash"))).filter(F.col("place") <= sample)
+    picked = stored(picked.drop("place"))
+    if picked.count() <= BROADCAST_ROWS:
+        picked = F.broadcast(picked)
     keyed = known.join(picked, ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
