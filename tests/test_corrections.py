@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickstats import operators as ops
@@ -9,7 +10,14 @@ from tickstats.plans import batch
 from tickstats.schemas import BAR_SCHEMA
 from tickstats.sinks import points as P
 from tickstats.sinks import publish_points, published_points, write_history_day
-from tickstats.sources import read_rolled_history
+from tickstats.sources import (
+    decoded_messages,
+    read_bar_messages,
+    read_late_messages,
+    read_message_stream,
+    read_rolled_history,
+)
+from tickstats.streaming import jobs as J
 
 T0 = dt.datetime(2026, 3, 6, 14, 30, 0)
 
@@ -71,6 +79,34 @@ def test_corrected_points_replace_only_their_own(spark, data_dir, scratch):
     assert {key for key in now if now[key] != before.get(key)} <= touched
 
 
+def test_live_job_goes_on_from_corrected_statistics(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    messages, history = read_bar_messages(spark, base), batch.clean_history(spark, base)
+
+    def run(part):
+        messages.filter(part).write.mode("append").parquet(f"{scratch}/landing")
+        feed = read_message_stream(spark, f"{scratch}/landing", file_glob="*.parquet")
+        with J.state_partitions(spark, 4):
+            J.run_until_drained(J.start_running_stats(feed, history, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}))
+        return J.read_batches(spark, f"{scratch}/out/stats")
+
+    until = F.col("publish_time") < F.lit(dt.datetime(2026, 3, 6, 19, 0, 0))
+    closed = run(until).agg(F.max("window_end")).first()[0]
+    for _ in range(2):  # a rerun counts nothing twice
+        restated = batch.restate_stats(spark, base, f"{scratch}/points", f"{scratch}/out/store", closed)
+    points = published_points(spark, f"{scratch}/points")
+    assert points.count() == restated.count() == points.select("measurement", "time").distinct().count() > 0
+
+    later = {(r.symbol, r.window_end): r for r in run(~until).filter(F.col("window_end") > F.lit(closed)).collect()}
+    everything = decoded_messages(messages.union(read_late_messages(spark, base)))
+    expected = ops.running_stats(history, ops.window_returns(ops.parse_ticks(everything)))
+    expected = {(r.symbol, r.window_end): r for r in expected.collect()}
+    touched = {r.symbol for r in restated.select("symbol").distinct().collect()}
+    assert touched & {symbol for symbol, _ in later}
+    for key, row in later.items():
+        assert tuple(row)[2:] == pytest.approx(tuple(expected[key])[2:], rel=1e-6, abs=1e-9)
+
+
 def test_history_reads_back_exactly(spark, scratch):
     symbols = ["A", "a", "A B", "a/b", "..", "*", "%41", "x=y:z", 'q"uo,te', "\\", "日本", " ", "007", "line\nend", "__HIVE_DEFAULT_PARTITION__"]
     numbers = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, 0.0, 12345678.9]

@@ -8,7 +8,7 @@ from tickstats.plans import batch
 JOBS = [
     "parse_ticks", "rejected_messages", "reject_counts", "tick_points", "message_window_returns",
     "arrival_time_returns", "history_scan", "clean_history", "history_rejects", "history_seed",
-    "newest_first", "return_stats", "return_shape", "feed_quality", "bar_gaps", "history_coverage",
+    "newest_first", "risk_report", "return_correlations", "return_stats", "return_shape", "feed_quality", "bar_gaps", "history_coverage",
     "tick_returns", "derive_history", "daily_return_stats", "window_returns", "tumbling_returns",
     "window_fold", "rewindow_returns", "return_points", "union_history", "return_stats_global",
     "running_stats", "latest_stats", "stats_points",

@@ -69,6 +69,13 @@ def running(value: Column | str, window: WindowSpec) -> Moments:
     return _exact(*[f(v).over(window) for f in (F.count, F.avg, F.var_pop, F.min, F.max)])
 
 
+def correlation(a: str, b: str) -> Column:
+    """Pearson's correlation of two columns; NULL where the values of either are all equal, for which `corr` fails under ANSI
+    rules."""
+    moves = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(moves, F.covar_pop(a, b) / safe_divisor(F.stddev_pop(a)) / safe_divisor(F.stddev_pop(b)))
+
+
 def merge(a: Moments, b: Moments) -> Moments:
     """Chan's pairwise merge of two summaries; either may be empty."""
     n = a.n + b.n

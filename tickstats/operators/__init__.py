@@ -28,6 +28,7 @@ from tickstats.operators.returns import (
     window_fold,
     window_returns,
 )
+from tickstats.operators.risk import drawdowns, return_correlations, risk_report, tail_losses
 from tickstats.operators.rollups import market_beta, rollup_bars
 from tickstats.operators.sequence import with_previous
 from tickstats.operators.stats import (
@@ -36,6 +37,7 @@ from tickstats.operators.stats import (
     latest_stats,
     merge_states,
     moment_state,
+    restated_stats,
     return_alerts,
     return_shape,
     return_stats,
@@ -55,6 +57,7 @@ __all__ = [
     "clean_history",
     "daily_return_stats",
     "derive_history",
+    "drawdowns",
     "feed_quality",
     "history_coverage",
     "history_rejects",
@@ -69,16 +72,20 @@ __all__ = [
     "reject_counts",
     "rejected_messages",
     "restated_returns",
+    "restated_stats",
     "return_alerts",
+    "return_correlations",
     "return_shape",
     "return_stats",
     "rewindow_returns",
+    "risk_report",
     "rollup_bars",
     "running_from_state",
     "running_shape",
     "running_stats",
     "shape_state",
     "split_history",
+    "tail_losses",
     "tick_returns",
     "tumbling_returns",
     "union_history",

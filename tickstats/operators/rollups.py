@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import bar_order_key, epoch_micros, finite_or_null, simple_return, utc_date
+from tickstats.functions.moments import correlation
 from tickstats.operators.returns import clean_bars
 
 RESOLUTIONS = {"minute": 60, "hour": 3_600, "day": 86_400}
@@ -73,13 +74,12 @@ def market_beta(bars: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("own", "market").alias("together"),
         F.var_pop("market").alias("spread"),
-        F.corr("own", "market").alias("correlation"),
+        correlation("own", "market").alias("correlation"),
         (F.min("market") < F.max("market")).alias("market_moves"),
-        (F.min("own") < F.max("own")).alias("own_moves"),
     )
     return stats.select(
         "symbol",
         "n",
         F.when(F.col("market_moves"), F.col("together") / F.nullif(F.col("spread"), F.lit(0.0))).alias("beta"),
-        F.when(F.col("market_moves") & F.col("own_moves"), F.col("correlation")).alias("correlation"),
+        "correlation",
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions import moments as M
 from tickstats.functions.columns import safe_divisor, time_bucket, utc_date
+from tickstats.operators.returns import WINDOW_SIZE, WINDOW_SLIDE
 
 
 def _grouped_stats(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -198,6 +199,21 @@ def running_from_state(state: DataFrame, live: DataFrame, bucket_seconds: int =
     )
 
 
+def restated_stats(history: DataFrame, returns: DataFrame, late: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Running statistics that late ticks change: those of `running_stats`, per symbol from the first window on that has a return
+    and holds one of the ticks in `late`.
+
+    `returns` are the window returns over all ticks, late ones included.  Windows before the first touched one are only
+    summed up; symbols without a late tick take no part."""
+    windows = late.select("symbol", "ts").withColumn("window", F.window("ts", size, slide))
+    windows = windows.select("symbol", F.col("window.end").alias("window_end")).distinct()
+    touched = returns.join(windows, ["symbol", "window_end"], "left_semi").groupBy("symbol").agg(F.min("window_end").alias("_first"))
+    marked = returns.join(touched, "symbol")
+    past = history.join(touched, "symbol", "left_semi")
+    before = merge_states(moment_state(past), moment_state(marked.filter(F.col("window_end") < F.col("_first"))))
+    return running_from_state(before, marked.filter(F.col("window_end") >= F.col("_first")))
+
+
 def return_alerts(returns: DataFrame, stats: DataFrame, limit: float = 3.0) -> DataFrame:
     """Window returns that lie more than `limit` deviations from the mean of the symbol's history:
     symbol, window_start, window_end, both returns and their scores.

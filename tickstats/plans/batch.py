@@ -1,7 +1,7 @@
 """Batch jobs over the stored tables of a feed.
 
 Each job takes a SparkSession and the folder holding the tables
-(`price_bars`, `bar_messages`, `history_lines`, each `<name>.parquet`) and
+(`price_bars`, `bar_messages`, `late_messages`, `history_lines`, each `<name>.parquet`) and
 returns a DataFrame; nothing is collected to the driver.  The jobs are thin
 compositions of the operators, so the same transforms serve batch backfills
 and the streaming jobs.
@@ -9,6 +9,8 @@ and the streaming jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tickstats.sources import (
     decoded_messages,
     read_bar_messages,
     read_history_lines,
+    read_late_messages,
     read_price_bars,
     read_rolled_history,
 )
@@ -253,6 +256,50 @@ def restate_returns(spark: SparkSession, base: str, published: str | None = None
     return restated
 
 
+def restate_stats(
+    spark: SparkSession,
+    base: str,
+    published: str | None = None,
+    store: str | None = None,
+    closed: dt.datetime | None = None,
+    version: int = 1,
+) -> DataFrame:
+    """After an outage: running statistics with the messages that arrived hours late (`late_messages`), from the first window on that
+    they touch.  Messages that `bar_messages` holds as well were counted before and add nothing.
+
+    The corrected points are added to `published` (a folder of `publish_points`) as correction `version`, so they replace those
+    published before.  The state in `store` (that of the live statistics job, which must be stopped) is corrected too.  `closed` is the end of the last window
+    that job has counted: it will count later windows itself.  Without it, all windows are taken as counted.  By default
+    both folders are new ones of this run, the store starting from the history."""
+    folder = new_run_dir(spark, "restate_stats")
+    known = read_bar_messages(spark, base)
+    backlog = read_late_messages(spark, base).join(known.select("message_id"), "message_id", "left_anti")
+    late = written_once(spark, f"{folder}/late", lambda: ops.parse_ticks(decoded_messages(backlog)))
+
+    def returns() -> DataFrame:
+        # Only symbols with late ticks change.
+        counted = ops.parse_ticks(decoded_messages(known)).join(late.select("symbol").distinct(), "symbol", "left_semi")
+        return ops.window_returns(counted.unionByName(late))
+
+    live, history = written_once(spark, f"{folder}/returns", returns), clean_history(spark, base)
+    restated = written_once(spark, f"{folder}/stats", lambda: ops.restated_stats(history, live, late))
+    publish_points(P.stats_points(restated), published or f"{folder}/points", version)
+    moments = MomentStore(spark, store or f"{folder}/store")
+    moments.seed(history)
+    moments.restate(history, live if closed is None else live.filter(F.col("window_end") <= F.lit(closed)))
+    return restated
+
+
+def risk_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per symbol, likely losses by its past returns and the deepest price fall in the stored bars."""
+    return ops.risk_report(clean_history(spark, base), bars(spark, base))
+
+
+def return_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """For every pair of symbols, how closely their five-minute returns move together."""
+    return ops.return_correlations(bars(spark, base))
+
+
 def roll_history(spark: SparkSession, base: str, folder: str | None = None, day: str | None = None) -> DataFrame:
     """End of day: adds the bar-to-bar returns of the feed's ticks to the history files in `folder`, and returns the
     history as read back from them.

@@ -11,6 +11,7 @@ from tickstats.sources.messages import (
 from tickstats.sources.tables import (
     read_bar_messages,
     read_history_lines,
+    read_late_messages,
     read_price_bars,
     table_path,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "read_bar_messages",
     "read_history_files",
     "read_history_lines",
+    "read_late_messages",
     "read_message_queue",
     "read_message_stream",
     "read_price_bars",

@@ -19,5 +19,10 @@ def read_bar_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "bar_messages"))
 
 
+def read_late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that an outage held back, in the shape of `bar_messages`."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "late_messages"))
+
+
 def read_history_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(HISTORY_LINE_SCHEMA).parquet(table_path(base, "history_lines"))

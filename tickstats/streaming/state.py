@@ -9,6 +9,7 @@ any shared file system:
 
     state/version=<b>/    the state after batch b (Parquet)
     commits/version=<b>/  a one-row marker written once state b is complete
+    corrections/version=<b>/copy=<k>/  state b as corrected for the k-th time; the last complete copy counts
 
 Batch b reads the newest committed version below b, so replaying b after a
 failure reads the same input and rewrites the same version: writes are
@@ -67,8 +68,29 @@ class VersionedState:
             return self._newest
         return self._newest_committed(below=version)
 
+    def _corrections(self, version: int) -> int:
+        """How often a version was corrected."""
+        copies = 0
+        while path_exists(self.spark, f"{self._correction_path(version, copies)}/_SUCCESS"):
+            copies += 1
+        return copies
+
+    def _correction_path(self, version: int, copy: int) -> str:
+        return f"{self.folder}/corrections/version={version}/copy={copy}"
+
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._state_path(version))
+        copies = self._corrections(version)
+        return self.spark.read.parquet(self._correction_path(version, copies - 1) if copies else self._state_path(version))
+
+    def correct(self, state: DataFrame) -> None:
+        """Put `state` in place of the newest version, so that the job goes on from it.  Call it while the job is stopped.
+
+        The version itself stays as it was: a job sees the old state until the corrected one is complete.  If the job
+        then runs its last batch again, the correction, which counts that batch, still holds."""
+        newest = self._newest_committed()
+        if newest is None:
+            raise ValueError(f"no state to correct in {self.folder}")
+        state.write.mode("overwrite").parquet(self._correction_path(newest, self._corrections(newest)))
 
     def write(self, version: int, state: DataFrame) -> None:
         """Write version `version` (replacing a partial or replayed one), then
@@ -105,6 +127,16 @@ class MomentStore(VersionedState):
         prior = self.latest_below(version)
         return self.read(prior).select(*STATE_COLUMNS) if prior is not None else self.empty()
 
+    def restate(self, history: DataFrame, returns: DataFrame) -> DataFrame:
+        """Correct the state of all symbols in `returns`, which are all live returns of these symbols so far.  They are counted
+        anew on top of the history, so doing it again changes nothing.  Returns the whole corrected state."""
+        symbols = returns.select("symbol").distinct()
+        counted = merge_states(moment_state(history.join(symbols, "symbol", "left_semi")), moment_state(returns))
+        newest = self._newest_committed()
+        others = self.read(newest).select(*STATE_COLUMNS).join(symbols, "symbol", "left_anti")
+        self.correct(others.unionByName(counted))
+        return self.read(newest)
+
     def upsert(self, version: int, returns: DataFrame) -> DataFrame:
         """Merge a batch of returns into the state before `version` and write
         the result as `version`.  Symbols the batch does not touch are carried
