@@ -30,10 +30,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared folder and read again: lineage ends here as with a
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """`rows` written to a new folder (by default below the shared one) and read again: lineage ends here as with a
     checkpoint, but Parquet takes a fraction of the space."""
-    folder, session = shared_folder(rows.sparkSession, "rows"), rows.sparkSession
+    session = rows.sparkSession
+    folder = folder or shared_folder(session, "rows")
     # What was shuffled for the rows isn't needed once they are written, and would fill the disks of later steps.
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = session.conf.get(setting)
@@ -45,6 +46,27 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Steps:
+    """Tables that an operator stores for its own steps, by name, and deletes once no later step reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = shared_folder(spark, "steps")
+        self.names: set[str] = set()
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        self.names.add(name)
+        return stored(rows, f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that `store` wrote.  What is still to be computed must not depend on them."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            self.names.remove(name)
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(conf).delete(path, True)
+
+
 def with_id(rows: DataFrame, *fields: str) -> T.StructType:
     """The schema `doc_id` (typed as in rows) followed by fields like "score double"."""
     return T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL(", ".join(fields))])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import stored
+from tickstats.llm.columns import Steps
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     are linked to its smallest neighbour, then its smaller ones are. Rounds grow with the
     logarithm of the longest chain, and no step gathers the neighbours of a node."""
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    links = stored(links.filter("a != b").select(high, low).distinct())
+    steps, done = Steps(links.sparkSession), 0
+    links = steps.store("0", links.filter("a != b").select(high, low).distinct())
     seen = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
@@ -28,4 +29,6 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
         smaller = larger.join(smallest, "a").filter("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links = stored(smaller.union(smallest).distinct())
+        links = steps.store(str(done + 1), smaller.union(smallest).distinct())
+        steps.drop(str(done))
+        done += 1

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.columns import binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, whole_groups, with_id
+from tickstats.llm.columns import Steps, binary_rows, chunks, flat_bytes, hashed_words, id_and_text, mix, stored, whole_groups, with_id
 from tickstats.llm.graph import components
 
 SKETCH_BITS = 512
@@ -259,29 +259,38 @@ def near_duplicates(
     Rows that repeat an id are separate texts with that id; null ids only name a component that has
     no other. An empty table gives no rows. Needs a checkpoint folder."""
     rows = id_and_text(docs, id_column, text_column)
-    texts = stored(sketched(rows, words, percent))
-    sets = texts.filter("size > 0").groupBy("set_key").agg(
+    steps = Steps(docs.sparkSession)
+    sketches = steps.store("sketches", sketched(rows, words, percent))
+    sets = sketches.filter("size > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys")
     )
     # The numbers are stable because they are stored with the rows.
-    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
-    parts = sets.select(F.explode("keys").alias("key"), "node")
+    keyed = steps.store("keyed", sets.withColumn("node", F.monotonically_increasing_id()))
+    texts, sets = stored(sketches.select("doc_id", "size", "set_key")), stored(keyed.select("node", "set_key", "first_id"))
+    steps.drop("sketches")
+    parts = keyed.select(F.explode("keys").alias("key"), "node")
     # Counts come from a partial aggregate, so that a part which very many sets share isn't gathered in a task.
     together = parts.groupBy("key").agg(F.count("*").alias("together")).filter("together > 1")
     shared = parts.join(together, "key").select("key", "node", "together")
-    shared = stored(shared.join(sets.select("node", "size", "bits"), "node")).withColumn("rank", F.xxhash64("node"))
-
-    closest = stored(candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True))
-    involved = closest.select(F.col("a").alias("node")).join(sets.select("node", "set_key", "first_id"), "node")
-    full = stored(_full_sets(rows, involved, words))
-    close = stored(verified(closest.filter("a != b"), full, percent))
+    shared = steps.store("shared", shared.join(keyed.select("node", "size", "bits"), "node")).withColumn("rank", F.xxhash64("node"))
+    steps.drop("keyed")
+
+    closest = steps.store("closest", candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True))
+    involved = closest.select(F.col("a").alias("node")).join(sets, "node")
+    full = steps.store("full", _full_sets(rows, involved, words))
+    close = steps.store("close", verified(closest.filter("a != b"), full, percent))
+    steps.drop("closest")
     roots = components(close)
     root = F.coalesce("root", "node").alias("root")
     grouped = shared.join(roots, "node", "left").select("key", "together", "rank", "node", "size", root, "bits")
-    rest = stored(verified(candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False), full, percent))
-    roots = components(close.union(rest))
-
-    named = sets.select("node", "set_key", "first_id").join(roots, "node", "left").select("set_key", "first_id", root)
+    rest = steps.store("rest", candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False))
+    steps.drop("shared")
+    linked = steps.store("linked", verified(rest, full, percent))
+    steps.drop("full", "rest")
+    roots = components(close.union(linked))
+    steps.drop("close", "linked")
+
+    named = sets.join(roots, "node", "left").select("set_key", "first_id", root)
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = named.join(names, "root").select("set_key", "component_id")
     return texts.join(named, "set_key", "left").select(

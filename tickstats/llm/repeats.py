@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstats.llm.columns import chunks, flat_bytes, mix, stored, whole_groups
+from tickstats.llm.columns import Steps, chunks, flat_bytes, mix, stored, whole_groups
 
 PIECE = 32
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -237,7 +237,8 @@ def _later(keep_first: bool) -> Column:
 def repeated_spans(rows: DataFrame, length: int, keep_first: bool, block: int, crowded: int) -> DataFrame:
     """doc_id, row and `spans` (begins and ends in bytes, overlapping) of the texts that
     hold repeated passages. Needs columns doc_id, row and text."""
-    listed = stored(_list_runs(rows, length))
+    steps = Steps(rows.sparkSession)
+    listed = steps.store("listed", _list_runs(rows, length))
     runs = listed.select(*_OWNER, F.explode("runs").alias("run")).select(*_OWNER, "run.*")
     # Copies shrink to one row per task before the shuffle.
     first = F.min(F.struct(*_OCCURRENCE)).alias("first")
@@ -246,15 +247,20 @@ def repeated_spans(rows: DataFrame, length: int, keep_first: bool, block: int, c
     )
     alike = distinct.groupBy("hash").agg(F.count("*").alias("runs"), F.max("inner").alias("any"), F.max("n").alias("most"))
     alike = alike.filter("runs > 1 OR any OR most > 1").select("hash", "runs", "any")
-    distinct = stored(distinct.join(alike, "hash"))
+    distinct = steps.store("distinct", distinct.join(alike, "hash"))
 
     whole = runs.join(distinct.filter("n > 1").select("content", "hash", "first"), ["content", "hash"])
     whole = whole.filter(_later(keep_first)).select(*_OWNER, "begin", (F.col("begin") + F.col("passages") + length - 1).alias("end"))
+    whole = steps.store("whole", whole)
+    steps.drop("listed")
     partly = distinct.filter("runs > 1 OR any").select("first.*", "passages", "hash", (F.col("runs") > crowded).alias("crowded"))
-    slices = stored(_slices(rows, partly, length))
+    slices = steps.store("slices", _slices(rows, partly, length))
+    steps.drop("distinct")
     spans = whole.union(_by_suffix_array(slices.filter("NOT crowded"), length, keep_first, block))
     spans = spans.union(_by_counting(slices.filter("crowded"), length, keep_first))
-    return spans.groupBy(*_OWNER).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = stored(spans.groupBy(*_OWNER).agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+    steps.drop("slices", "whole")
+    return spans
 
 
 def remove_repeats(
