@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,14 @@ def test_spilling_keeps_every_group():
     assert found == {f"text {i}": (6, i) for i in range(500)}
 
 
+def test_differing_parities_never_outnumber_differing_shingles():
+    rng = np.random.default_rng(3)
+    for common, more, others in ((0, 1, 1), (500, 0, 3_000), (3_000, 100, 40), (0, 4_000, 4_000)):
+        one, other, both = (rng.integers(0, 1 << 63, n, np.uint64) for n in (more, others, common))
+        bits = [np.frombuffer(near.sharp_bits(np.concatenate((both, part))), np.uint8) for part in (one, other)]
+        assert (more + others) // 8 < near.differing_bits(*bits) <= more + others
+
+
 def near_by_brute_force(texts, words, percent):
     sets = []
     for text in texts:

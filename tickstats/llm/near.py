@@ -99,12 +99,25 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def parity_bits(shingles: np.ndarray) -> bytes:
-    """SKETCH_BITS parities: each shingle flips one."""
-    flips = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+def parity_bits(shingles: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """`bits` parities (a power of two): each shingle flips one."""
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).tobytes()
 
 
+def sharp_bits(shingles: np.ndarray) -> bytes:
+    """Parities that grow with the set, at least two for each shingle. In large sets that are not alike, more shingles
+    differ than SKETCH_BITS can show."""
+    return parity_bits(shingles, max(SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length()))
+
+
+def differing_bits(one: np.ndarray, other: np.ndarray) -> int:
+    """How many parities differ, at the length of the shorter sketch."""
+    length = min(len(one), len(other))
+    one, other = (np.bitwise_xor.reduce(bits.reshape(-1, length), axis=0) for bits in (one, other))
+    return int(np.bitwise_count(one ^ other).sum(dtype=np.int64))
+
+
 def sketched(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, size, set_key (equal for equal sets), bits and keys of each text."""
 
@@ -223,6 +236,23 @@ def candidate_pairs(dealt: DataFrame, percent: int, closest: bool) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be alike by their sharp parities. These take a small part of the space of full sets, which
+    then have to be sent for few pairs only."""
+    left = sets.select(F.col("node").alias("a"), F.col("size").alias("left_size"), F.col("sharp").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("size").alias("right_size"), F.col("sharp").alias("right"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
+            both = zip(batch.column("left"), batch.column("right"), strict=True)
+            differ = [differing_bits(*(np.frombuffer(bits.as_buffer(), np.uint8) for bits in pair)) for pair in both]
+            alike = np.array(differ, np.int64) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets (node, shingles) have the wanted Jaccard likeness."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -285,8 +315,9 @@ def near_duplicates(
     grouped = shared.join(roots, "node", "left").select("key", "together", "rank", "node", "size", root, "bits")
     rest = steps.store("rest", candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False))
     steps.drop("shared")
-    linked = steps.store("linked", verified(rest, full, percent))
-    steps.drop("full", "rest")
+    likely = steps.store("likely", plausible(rest, full, percent))
+    linked = steps.store("linked", verified(likely, full, percent))
+    steps.drop("full", "rest", "likely")
     roots = components(close.union(linked))
     steps.drop("close", "linked")
 
@@ -301,7 +332,7 @@ def near_duplicates(
 
 
 def _full_sets(rows: DataFrame, involved: DataFrame, words: int) -> DataFrame:
-    """node and shingles of each involved set; repeated ids may give a set twice."""
+    """node, size, sharp parities and shingles of each involved set; repeated ids may give a set twice."""
     texts = rows.join(involved, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "set_key", "text")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,10 +342,11 @@ def _full_sets(rows: DataFrame, involved: DataFrame, words: int) -> DataFrame:
             own = [digest == key for digest, key in zip(digests, batch.column("set_key").to_pylist(), strict=True)]
             starts = np.concatenate(([0], np.cumsum(list(map(len, sets)))))
             shingles = binary_rows(np.concatenate(sets), starts) if sets else pa.array([], pa.binary())
-            out = pa.RecordBatch.from_arrays([batch.column("node"), shingles], ["node", "shingles"])
+            sizes, sharp = pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(sharp_bits, sets)), pa.binary())
+            out = pa.RecordBatch.from_arrays([batch.column("node"), sizes, sharp, shingles], ["node", "size", "sharp", "shingles"])
             yield out.filter(pa.array(own, pa.bool_()))
 
-    return texts.mapInArrow(spell, "node long, shingles binary")
+    return texts.mapInArrow(spell, "node long, size long, sharp binary, shingles binary")
 
 
 def drop_near_duplicates(
