@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from tickstats.llm.graph import components
 SKETCH_BITS = 512
 #: How many sets of a crowded key all others are first compared with.
 PIVOTS = 16
+#: In how many shares the keys of all sets are joined, one after another.
+PASSES = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -157,6 +159,21 @@ def _part(row: Column, rows: Column, block: int) -> Column:
     return F.pmod(F.xxhash64(row, F.lit(1)), F.ceil(rows / block))
 
 
+def shared_parts(steps: Steps, keyed: DataFrame) -> DataFrame:
+    """key, together (how many sets have it), node, size and bits for each key that sets share.
+
+    Keys take more room than anything else here, and most belong to one set. They are
+    gone through in PASSES shares of the key space, so that only one share is on disk as shuffle files."""
+    found = []
+    for number in range(PASSES):
+        parts = keyed.select(F.explode("keys").alias("key"), "node").filter(F.pmod("key", F.lit(PASSES)) == number)
+        # Counts come from a partial aggregate, so that a part which very many sets share isn't gathered in a task.
+        together = parts.groupBy("key").agg(F.count("*").alias("together")).filter("together > 1")
+        shared = parts.join(together, "key").select("key", "node", "together")
+        found.append(steps.store(f"shared-{number}", shared.join(keyed.select("node", "size", "bits"), "node")))
+    return reduce(DataFrame.union, found)
+
+
 def dealt_to_pivots(shared: DataFrame, block: int) -> DataFrame:
     """group, leads, rank, node, size, root and bits: rows of one group are to be compared with those before
     them (by rank) that lead.
@@ -298,11 +315,7 @@ def near_duplicates(
     keyed = steps.store("keyed", sets.withColumn("node", F.monotonically_increasing_id()))
     texts, sets = stored(sketches.select("doc_id", "size", "set_key")), stored(keyed.select("node", "set_key", "first_id"))
     steps.drop("sketches")
-    parts = keyed.select(F.explode("keys").alias("key"), "node")
-    # Counts come from a partial aggregate, so that a part which very many sets share isn't gathered in a task.
-    together = parts.groupBy("key").agg(F.count("*").alias("together")).filter("together > 1")
-    shared = parts.join(together, "key").select("key", "node", "together")
-    shared = steps.store("shared", shared.join(keyed.select("node", "size", "bits"), "node")).withColumn("rank", F.xxhash64("node"))
+    shared = shared_parts(steps, keyed).withColumn("rank", F.xxhash64("node"))
     steps.drop("keyed")
 
     closest = steps.store("closest", candidate_pairs(dealt_to_pivots(shared, block), percent, closest=True))
@@ -314,7 +327,7 @@ def near_duplicates(
     root = F.coalesce("root", "node").alias("root")
     grouped = shared.join(roots, "node", "left").select("key", "together", "rank", "node", "size", root, "bits")
     rest = steps.store("rest", candidate_pairs(dealt_across_roots(grouped, block), percent, closest=False))
-    steps.drop("shared")
+    steps.drop(*(f"shared-{number}" for number in range(PASSES)))
     likely = steps.store("likely", plausible(rest, full, percent))
     linked = steps.store("linked", verified(likely, full, percent))
     steps.drop("full", "rest", "likely")
