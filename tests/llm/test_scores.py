@@ -50,7 +50,7 @@ def test_classifiers_without_labels_or_text(spark, labelled):
 
 
 def test_grammar_weighs_clauses():
-    lexicon = toxicity.ToxicLexicon({"fool": 2.0}, -2.0)
+    lexicon = toxicity.ToxicLexicon({"fool": 2.0, toxicity.THREAT: 4.0}, -2.0)
     weigh = lambda text: round(toxic, 3) if (toxic := toxicity.toxic_evidence(text, lexicon)) else 0
     assert weigh("A fool.") == 2.0
     assert weigh("You fool!") == 2.6
@@ -63,6 +63,18 @@ def test_grammar_weighs_clauses():
     assert weigh("They kill or destroy you") == 4.0
 
 
+@pytest.mark.parametrize("clean", ["Smoking can kill you.", "Time to go."])
+def test_threats_weigh_what_labels_say(spark, clean):
+    """Made-up documents: toxic ones threaten, and clean ones may use the same words."""
+    rows = [(i, f"Report {i}. " + ("I will kill you." if i % 3 == 0 else clean), int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert (toxicity.THREAT in lexicon.weights) == ("kill" not in clean)
+    new = spark.createDataFrame([(1, "Smoking can kill you."), (2, "A fall may hurt you.")], "doc_id long, text string")
+    scores = [r.score for r in toxicity.score_toxicity(new, lexicon).orderBy("doc_id").collect()]
+    assert [score >= 0.5 for score in scores] == ["kill" not in clean] * 2
+
+
 def test_fingerprints_compare_texts(spark):
     pick = random.Random(4)
     words = [str(pick.randint(0, 10**6)) for _ in range(400)]

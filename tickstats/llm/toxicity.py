@@ -7,8 +7,8 @@ someone counts more, one that is denied or only reported counts less, and a
 threat counts once it has a target. The transducers are composed into one table,
 so a clause is scored in a single pass.
 
-Which words insult, and how much, is learnt from labelled documents; words of
-the other kinds are listed here."""
+Which words insult, and how much, is learnt from labelled documents, as is what a
+threat weighs; words of the other kinds are listed here."""
 
 from __future__ import annotations
 
@@ -36,8 +36,8 @@ LISTED = {
     for word in words.split()
 }
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
-#: What a threat with a target weighs, in log odds like the insults' weights.
-THREAT_WEIGHT = 4.0
+#: The lexicon's entry for a threat with a target. It can't be a word.
+THREAT = "!threat"
 STEMS = (4, 5, 6)
 
 _CLAUSE = re.compile(r"[.!?;:\n]+")
@@ -101,7 +101,7 @@ GRAMMAR = THREATENED.then(DENIED).then(REPORTED).then(AIMED)
 
 @dataclass(frozen=True)
 class ToxicLexicon:
-    """Weights (log odds) of insulting words and of stems, written with a final `*`, and
+    """Weights (log odds) of insulting words, of stems, written with a final `*`, and of THREAT, and
     the log odds of a toxic document."""
 
     weights: dict[str, float]
@@ -134,7 +134,7 @@ def toxic_evidence(text: str, lexicon: ToxicLexicon) -> float:
             if written == "insult" and entry:
                 best[entry] = max(best.get(entry, 0.0), factor * lexicon.weights[entry])
             elif written == "threat":
-                best["threat"] = max(best.get("threat", 0.0), factor * THREAT_WEIGHT)
+                best[THREAT] = max(best.get(THREAT, 0.0), factor * lexicon.weights.get(THREAT, 0.0))
     return sum(best.values())
 
 
@@ -172,7 +172,9 @@ def learn_lexicon(
     """Learns from at most `sample` toxic and twice as many clean labelled documents.
 
     A word or stem enters with the log ratio of its document frequencies in the
-    two, less one standard error, if even three errors less it is `least` or more. `usable`, a condition
+    two, less one standard error, if even three errors less it is `least` or more. Threats with a
+    target count as one more term, so they weigh nothing where clean documents have them as often. Of
+    more than `most_terms` terms, the surest enter. `usable`, a condition
     on the id column, keeps documents out of training. Without toxic labels the
     lexicon is empty."""
     usable = F.lit(True) if usable is None else usable
@@ -187,6 +189,8 @@ def learn_lexicon(
     picked = pick(known.filter("toxic = 1"), sample).union(pick(known.filter("toxic = 0"), 2 * sample))
     rows = id_and_text(docs, id_column, text_column).join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
 
+    threats, only_threats = set(THREATS.split()), ToxicLexicon({THREAT: 1.0}, prior)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
         for batch in batches:
@@ -197,7 +201,10 @@ def learn_lexicon(
             split = [[term for part in _parts(w) for term in terms(part)] for w in words]
             pairs = np.unique(row * max(len(words), 1) + word)
             for of, group in zip(*_runs(pairs // max(len(words), 1), pairs % max(len(words), 1)), strict=True):
-                found[labels_of[of]].update({term for i in group.tolist() for term in split[i]})
+                present = {term for i in group.tolist() for term in split[i]}
+                if not threats.isdisjoint(present) and toxic_evidence(batch.column("text")[of].as_py(), only_threats):
+                    present.add(THREAT)
+                found[labels_of[of]].update(present)
         both = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(both, pa.string()), *(pa.array([c[t] for t in both], pa.int64()) for c in found)], ["term", "clean", "toxic"]
