@@ -103,6 +103,52 @@ def test_next_row_by_falling_id(spark, buckets):
     assert {r.doc_id: int(r.next_text) for r in rows.collect()} == dict(zip(order, [*order[1:], order[0]]))
 
 
+def test_pieces_are_twelve_characters(spark):
+    texts = ["", "a", "12345678", "123456789", "a\nb\tc 🙂🙂 漢字 end", "🙂" * 12]
+    rows = fingerprints.with_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), F.col("text"), "pieces")
+    for row in rows.collect():
+        text = row.text.replace("\n", " ").replace("\t", " ")
+        wanted = [text[i : i + 12] for i in range(max(len(text) - 11, 1))]
+        hashes = spark.createDataFrame([(wanted,)], "wanted array<string>").select(F.transform("wanted", lambda w: F.xxhash64(w)))
+        assert row.pieces == hashes.first()[0]
+
+
+def test_fingerprints_keep_the_smallest_closed_syncmers(spark):
+    pick = random.Random(2)
+    texts = ["", "12345678", "123456789", "12345678x", "ab" * 900, "é" * 700 + "".join(pick.choices("abcdef", k=70))]
+    texts += ["".join(pick.choices("ab é🙂", k=n)) for n in (12, 13, 14, 15, 40, 900, 5000)]
+    rows = fingerprints.with_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), F.col("text"), "pieces")
+    rows = rows.withColumn("whole", F.xxhash64("pieces"))
+    for row in fingerprints.with_syncmers(rows, "pieces", "found").collect():
+        runs = [row.pieces[i : i + 3] for i in range(len(row.pieces) - 2)]
+        closed = {min(run) for run in runs if min(run) in (run[0], run[2])}
+        assert row.found == sorted(closed or {row.whole})[:64]
+    assert rows.select("whole").distinct().count() == len(texts)
+
+
+def test_short_texts_without_syncmers_compare(spark):
+    pick = random.Random(3)
+    texts = [("".join(pick.choices("abcdefghij", k=n)),) for n in range(9, 18) for _ in range(20)]
+    rows = fingerprints.with_fingerprint(spark.createDataFrame(texts, "text string"), F.col("text"), "hashes")
+    alike = fingerprints.likeness(F.col("hashes"), F.col("hashes"))
+    assert {r[0] for r in rows.select(alike).collect()} == {1.0}
+    assert rows.select("hashes").distinct().count() == len(set(texts))
+
+
+def test_next_row_derives_columns_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        calls.add(1)
+        return text * 2
+
+    rows = spark.createDataFrame([(i, str(i)) for i in range(200)], "doc_id long, text string")
+    found = fingerprints.with_next(rows, ["double"], 4, lambda rows: rows.withColumn("double", counted("text")))
+    assert {r.doc_id: r.next_double for r in found.collect()} == {i: str((i - 1) % 200) * 2 for i in range(200)}
+    assert calls.value <= 204
+
+
 def test_rules_and_templates(spark):
     rows = [f"http://A.shop.net/es/{i}" for i in range(40)] + [f"http://a.shop.net/en/{i}?x" for i in range(40)]
     rows += ["https://www.example.com/en/1", "http://example.com/en/1#x", "http://example.com", "no url", None]

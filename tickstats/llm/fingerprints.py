@@ -1,12 +1,14 @@
 """Document fingerprints from closed syncmers, in DataFrame functions only.
 
-A run of ten characters holds three pieces of eight. It is a syncmer if the smallest hash of a piece
+A run of fourteen characters holds three pieces of twelve. It is a syncmer if the smallest hash of a piece
 is that of its first or last one. Whether a run is chosen depends on nothing around it, so texts that share
-a passage choose the same runs there. A fingerprint keeps the smallest hashes of the chosen
-runs, which estimates the Jaccard likeness of two texts' runs."""
+a passage choose the same runs there. A chosen run goes by that hash, and a fingerprint
+keeps the smallest ones, which estimates the Jaccard likeness of two texts' runs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,33 +19,44 @@ KEPT = 64
 
 
 def with_pieces(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Adds `name`, a hash for each 8 neighbouring characters of `text`, by their start. White space
+    """Adds `name`, a hash for each 12 neighbouring characters of `text`, by their start. White space
     characters are alike, and case counts. A shorter text is one piece."""
-    characters = F.col("_characters")
-    rows = rows.withColumn("_characters", F.split(F.translate(text, "\n\t\r\f\x0b", "     "), ""))
-    quarter = lambda first, i: F.xxhash64(first, *[F.get(characters, i + place) for place in (1, 2, 3)])
-    # Each step reads the column of the one before.
-    rows = rows.withColumn(name, F.transform(characters, quarter)).drop("_characters")
-    pieces = F.col(name)
-    rows = rows.withColumn(name, F.transform(pieces, lambda first, i: F.xxhash64(first, F.get(pieces, i + 4))))
-    return rows.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - 7, F.lit(1))))
+    spaced = F.translate(text, "\n\t\r\f\x0b", "     ")
+    # Looks 12 characters ahead from each one, and from the end, so that an empty text has a piece, too.
+    found = F.regexp_extract_all(spaced, F.lit("(?s)(?=(.{0,12})).?"), F.lit(1))
+    rows = rows.withColumn(name, F.transform(found, lambda piece: F.xxhash64(piece)))
+    return rows.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - 12, F.lit(1))))
 
 
-def syncmers(pieces: Column, kept: int = KEPT) -> Column:
-    """The `kept` smallest hashes of the closed syncmers among runs of three `pieces`
-    (a column of hashes). Shorter texts are one run."""
+def with_syncmers(rows: DataFrame, pieces: str, name: str, kept: int = KEPT) -> DataFrame:
+    """Adds `name`, the `kept` smallest hashes of the closed syncmers among runs of three of the hashes in the
+    column `pieces`. A run goes by its smallest piece, so only small pieces need a look at their neighbours.
+    A text without any, such as a shorter one, goes by the hash of all its pieces."""
+    highest = F.lit((1 << 63) - 1)
+    share = F.least(F.lit(2 * kept) / F.greatest(F.size(pieces), F.lit(1)), F.lit(1))
+    limit = F.least(F.floor(share * (1 << 32)), F.lit((1 << 32) - 1)) - (1 << 31)
 
-    def chosen(first: Column, i: Column) -> Column:
-        middle, last = F.get(pieces, i + 1), F.get(pieces, i + 2)
-        at_edge = ~((middle < first) & (middle < last))
-        return F.when(F.when(last.isNull(), i == 0).otherwise(at_edge), F.xxhash64(first, middle, last))
+    def runs(limit: Column) -> Column:
+        def smallest(piece: Column, i: Column) -> Column:
+            """Whether a run begins or ends with `piece` and has no smaller one."""
+            begun = (piece <= F.get(pieces, i + 1)) & (piece <= F.get(pieces, i + 2))
+            return (piece <= limit) & (begun | ((piece <= F.get(pieces, i - 1)) & (piece <= F.get(pieces, i - 2))))
 
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(F.transform(pieces, chosen)))), 1, kept)
+        return F.slice(F.sort_array(F.array_distinct(F.filter(pieces, smallest))), 1, kept)
+
+    # Each step reads the column of the one before.
+    rows = rows.withColumn("_limit", F.shiftleft(limit, 32).bitwiseOR(F.lit((1 << 32) - 1)))
+    rows = rows.withColumn(name, runs(F.col("_limit")))
+    # Texts that repeat themselves may have too few runs below the limit.
+    enough = (F.size(name) == kept) | (F.col("_limit") == highest)
+    rows = rows.withColumn(name, F.when(enough, F.col(name)).otherwise(runs(highest)))
+    whole = F.array(F.xxhash64(pieces))
+    return rows.withColumn(name, F.when(F.size(name) == 0, whole).otherwise(F.col(name))).drop("_limit")
 
 
 def with_fingerprint(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Adds `name`, the sorted hashes of `text`. Equal texts have equal fingerprints."""
-    return with_pieces(rows, text, "_pieces").withColumn(name, syncmers(F.col("_pieces"))).drop("_pieces")
+    return with_syncmers(with_pieces(rows, text, "_pieces"), "_pieces", name).drop("_pieces")
 
 
 def as_string(hashes: Column) -> Column:
@@ -74,13 +87,16 @@ def _bucket(key: Column, edges: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), ahead)
 
 
-def with_next(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
+def with_next(
+    rows: DataFrame, columns: list[str], buckets: int, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Adds `next_<column>` for each of `columns`: its value in the row of the next
     smaller doc_id, and for the smallest that of the largest. Null ids are smallest; rows that share an id
-    are ordered by their hash.
+    are ordered by their hash. `derive` may add some of the columns from the others, row by row.
 
     Rows are dealt into ranges of ids, and each range also gets the first row of the next one,
-    so no task sees more than a range and each row moves once."""
+    so no task sees more than a range and each row moves once. Columns are derived after that choice: once for
+    each row and each first one."""
     shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     found = rows.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] if buckets > 1 else []
     edges = sorted(set(found or []))
@@ -94,4 +110,4 @@ def with_next(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
     guests = rows.join(F.broadcast(hosted), F.col("doc_id").eqNullSafe(F.col("_top"))).drop("_top").withColumn("_guest", F.lit(1))
     order = Window.partitionBy("_bucket").orderBy("_guest", F.desc_nulls_last("doc_id"), F.xxhash64(*columns))
     following = {f"next_{name}": F.lead(name).over(order) for name in columns}
-    return dealt.unionByName(guests).withColumns(following).filter("_guest = 0").drop("_bucket", "_guest")
+    return derive(dealt.unionByName(guests)).withColumns(following).filter("_guest = 0").drop("_bucket", "_guest")

@@ -101,9 +101,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, compared with that of the document after it and of an
     edited text: its second half replaced by the start of the document after it."""
     rows = id_and_text(table(spark, folder, "documents"), "doc_id", "text")
-    rows = fingerprints.with_fingerprint(rows, F.col("text"), "hashes")
+    add_hashes = lambda rows: fingerprints.with_fingerprint(rows, F.col("text"), "hashes")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = fingerprints.with_next(rows, ["text", "hashes"], buckets).withColumn("n_chars", F.char_length("text"))
+    rows = fingerprints.with_next(rows, ["text", "hashes"], buckets, add_hashes).withColumn("n_chars", F.char_length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), F.col("n_chars") - half), F.col("next_text").substr(F.lit(1), half))
     rows = rows.select("doc_id", "n_chars", "hashes", "next_hashes", edited.alias("edited"))
