@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tickstats.llm import bpe, packing
+from tickstats.llm.vocabulary import PieceEncoder
 
 ODD = ["a", "b", "  ", " ", "\n", "\t", "é", " ", "　", "'s", "<|endoftext|>", "1", "漢字", "🙂", "́", "...", ",", "aaaa", "Σ", "\x1c", "\x85", "the"]
 
@@ -32,6 +33,29 @@ def test_ids_equal_the_librarys(name, module):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [e.ids for e in wanted]
 
 
+def test_pieces_are_remembered_whatever_they_hold():
+    texts = ["a|b | c", "|", " | ", "\0" * 24, "\0", "", "x" * 24, "x" * 25, "1234567", "12345678", "123456789", "end |"]
+    with open(path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = packing._encoder(file.read())
+    wanted = Tokenizer.from_file(path("word_bpe_49k.json")).encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):
+        ids, starts = encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [e.ids for e in wanted]
+
+
+def test_most_pieces_of_a_large_vocabulary_are_encoded_once():
+    encoded = []
+
+    def encode(pieces):
+        encoded.extend(pieces)
+        return [[int(piece)] for piece in pieces]
+
+    encoder, words = PieceEncoder(encode), pa.array([" ".join(map(str, range(i, i + 1000))) for i in range(0, 400_000, 1000)])
+    for _ in range(2):
+        assert encoder(words)[0].tolist() == list(range(400_000))
+    assert len(encoded) < 600_000
+
+
 def test_round_trip_with_nulls_and_repeats(spark):
     texts = [*odd_texts(50), None, "same", "same"]
     docs = spark.createDataFrame([(i if i else None, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
