@@ -198,3 +198,12 @@ def test_queue_messages_resume_from_their_offset(spark, scratch):
     assert {r.publish_time.microsecond for r in rows.collect()} == {123456 + i for i in range(5)}
     assert J.read_batches(spark, f"{scratch}/rejects").count() == 4
     assert decoded_messages(queue_messages(spark.createDataFrame([], "key binary, value binary, timestamp timestamp"))).count() == 0
+
+
+def test_a_connector_may_name_its_columns_otherwise(spark, scratch):
+    def to_records(rows):
+        return rows.select(F.col("value").cast("string").cast("binary").alias("key"), F.lit(b"x").alias("value"), "timestamp")
+
+    messages = read_message_queue(spark, "rate-micro-batch", to_records, rowsPerBatch=3)
+    J.run_until_drained(J.store_messages(messages, f"{scratch}/messages", f"{scratch}/checkpoint", DRAIN))
+    assert sorted((r.message_id, bytes(r.data)) for r in spark.read.parquet(f"{scratch}/messages").collect()) == [(i, b"x") for i in range(3)]

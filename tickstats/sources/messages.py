@@ -7,6 +7,8 @@ that shape; `read_message_stream` reads messages that land as files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +62,19 @@ def queue_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def read_message_queue(spark: SparkSession, connector: str, **options: str | int) -> DataFrame:
+def read_message_queue(
+    spark: SparkSession,
+    connector: str,
+    to_records: Callable[[DataFrame], DataFrame] | None = None,
+    **options: str | int,
+) -> DataFrame:
     """A streaming DataFrame of messages from a queue, through any Structured Streaming connector.
 
     `connector` is the connector's format name, and `options` are its own, for example
     `read_message_queue(spark, "kafka", subscribe="bars", **{"kafka.bootstrap.servers": "broker:9092"})`.  The connector
-    brings its schema and keeps its offsets in the job's checkpoint, so a job resumes where it stopped."""
-    return queue_messages(spark.readStream.format(connector).options(**options).load())
+    brings its schema and keeps its offsets in the job's checkpoint, so a job resumes where it stopped.
+
+    Some connectors name their columns otherwise, or send a reference to records that are stored elsewhere.  For
+    these, `to_records` turns the connector's rows into records with `key`, `value` and `timestamp`."""
+    rows = spark.readStream.format(connector).options(**options).load()
+    return queue_messages(to_records(rows) if to_records else rows)
